@@ -4,9 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cdnpulse.operators.geo import load_cidr_table
 from cdnpulse.operators.parse import requests_from_lines
 from cdnpulse.sources.landing import landing_lines
 
+# The span the landing data covers: 2024-03-31 21:00 to 2024-04-01 03:00 UTC.
+DATA_BEGIN = 1711918800
+DATA_END = 1711940400
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
@@ -20,3 +25,8 @@ def landing(spark: SparkSession, data_dir: str, start: int | None = None, end: i
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid requests of all landing lines."""
     return requests_from_lines(landing(spark, data_dir))
+
+
+def cidr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The disjoint labelled prefixes of the data folder's IP file."""
+    return load_cidr_table(table(spark, data_dir, "ip_lines"))
