@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cdnpulse import config
 from cdnpulse.functions import columns as C
+from cdnpulse.operators.parse import REQUESTS_CTE
 
 KEY = ("ctime", "cid")
 
@@ -161,3 +162,70 @@ def rollup_bandwidth(report: DataFrame, interval: int = 3600, time_col: str = "h
         F.array(*UP_FIELDS).alias("up"),
         F.array(*UP_CODE_FIELDS).alias("upcode"),
     )
+
+
+# Reference SQL (DuckDB) for the tests.
+
+_EDGE_SQL = """SUM(CASE WHEN node_role <> 'm' THEN bytes ELSE 0 END)::BIGINT AS edge_bytes,
+  SUM(CASE WHEN node_role <> 'm' THEN 1 ELSE 0 END)::BIGINT AS edge_hits,
+  SUM(CASE WHEN node_role <> 'm' AND cache_status = 'pass' THEN bytes ELSE 0 END)::BIGINT AS pass_bytes,
+  SUM(CASE WHEN node_role <> 'm' AND cache_status = 'pass' THEN 1 ELSE 0 END)::BIGINT AS pass_hits,
+  SUM(CASE WHEN node_role <> 'm' AND cache_status = 'miss' THEN bytes ELSE 0 END)::BIGINT AS miss_bytes,
+  SUM(CASE WHEN node_role <> 'm' AND cache_status = 'miss' THEN 1 ELSE 0 END)::BIGINT AS miss_hits"""
+
+_UP_SQL = """SUM(CASE WHEN node_role = 'm' THEN bytes ELSE 0 END)::BIGINT AS up_bytes,
+  SUM(CASE WHEN node_role = 'm' THEN 1 ELSE 0 END)::BIGINT AS up_hits,
+  SUM(CASE WHEN node_role = 'm' AND cache_status = 'miss' THEN bytes ELSE 0 END)::BIGINT AS up_miss_bytes,
+  SUM(CASE WHEN node_role = 'm' AND cache_status = 'miss' THEN 1 ELSE 0 END)::BIGINT AS up_miss_hits"""
+
+
+def _codes_sql(side: str) -> str:
+    cond = "(node_role <> 'm' AND bytes > 0)" if side == "edge" else "NOT (node_role <> 'm' AND bytes > 0)"
+    tests = {
+        "5xx": "status LIKE '5%'", "502": "status = '502'", "503": "status = '503'", "504": "status = '504'",
+        "4xx": "status LIKE '4%'", "403": "status = '403'", "404": "status = '404'",
+    }
+    return ",\n  ".join(
+        f"SUM(CASE WHEN {cond} AND {t} THEN 1 ELSE 0 END)::BIGINT AS {side}_{n}" for n, t in tests.items()
+    )
+
+
+EDGE_TRAFFIC_SQL = REQUESTS_CTE + f"SELECT ctime, cid, {_EDGE_SQL} FROM requests WHERE node_role <> 'm' GROUP BY ctime, cid"
+
+UPPER_TRAFFIC_SQL = REQUESTS_CTE + f"SELECT ctime, cid, {_UP_SQL} FROM requests WHERE node_role = 'm' GROUP BY ctime, cid"
+
+ERROR_COUNTS_SQL = REQUESTS_CTE + f"""SELECT ctime, cid, {_codes_sql('edge')},
+  {_codes_sql('up')} FROM requests GROUP BY ctime, cid"""
+
+_COUNTERS_CTE = REQUESTS_CTE + f""", per_cid AS (
+  SELECT ctime, cid, {_EDGE_SQL}, {_codes_sql('edge')}, {_UP_SQL}, {_codes_sql('up')}
+  FROM requests GROUP BY ctime, cid
+), counters AS (
+  SELECT * FROM per_cid
+  UNION ALL
+  SELECT ctime, 'all', {", ".join(f"SUM({c})::BIGINT" for c in ALL_COUNTERS)}
+  FROM per_cid GROUP BY ctime
+), report AS (
+  SELECT cid, ctime, [{", ".join(EDGE_FIELDS)}] AS edge, [{", ".join(EDGE_CODE_FIELDS)}] AS edgecode,
+         [{", ".join(UP_FIELDS)}] AS up, [{", ".join(UP_CODE_FIELDS)}] AS upcode
+  FROM counters
+)
+"""
+
+BANDWIDTH_REPORT_SQL = _COUNTERS_CTE + "SELECT * FROM report"
+
+HOURLY_BANDWIDTH_ROLLUP_SQL = _COUNTERS_CTE + f""", hourly AS (
+  SELECT cid, ctime - ctime % 3600 AS hour, {", ".join(f"SUM({c})::BIGINT AS {c}" for c in ALL_COUNTERS)}
+  FROM counters GROUP BY cid, ctime - ctime % 3600
+)
+SELECT cid, hour, [{", ".join(EDGE_FIELDS)}] AS edge, [{", ".join(EDGE_CODE_FIELDS)}] AS edgecode,
+       [{", ".join(UP_FIELDS)}] AS up, [{", ".join(UP_CODE_FIELDS)}] AS upcode
+FROM hourly"""
+
+CACHE_HIT_RATIO_SQL = REQUESTS_CTE + f""", e AS (
+  SELECT ctime, cid, {_EDGE_SQL} FROM requests WHERE node_role <> 'm' GROUP BY ctime, cid
+)
+SELECT ctime, cid,
+  CASE WHEN edge_bytes <> 0 THEN (edge_bytes - miss_bytes)::DOUBLE / edge_bytes END AS byte_hit_ratio,
+  (edge_hits - miss_hits)::DOUBLE / edge_hits AS request_hit_ratio
+FROM e"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cdnpulse import config
 from cdnpulse.functions import columns as C
 from cdnpulse.operators import bandwidth as bw
+from cdnpulse.operators.parse import REQUESTS_CTE
 
 
 def monthly_customer_traffic(requests: DataFrame, tz: str = "UTC") -> DataFrame:
@@ -64,3 +65,30 @@ def customer_peak_window(requests: DataFrame, tz: str = "UTC") -> DataFrame:
         .agg(best.alias("b"))
         .select("day", "cid", "b.ctime", "b.edge_bytes", "b.edge_hits")
     )
+
+
+# Reference SQL (DuckDB) for the tests.
+_MONTH = "strftime(make_timestamp(ctime * 1000000), '%Y%m')"
+
+MONTHLY_CUSTOMER_TRAFFIC_SQL = REQUESTS_CTE + f"""SELECT {_MONTH} AS month, cid, SUM(bytes)::BIGINT AS bytes,
+  COUNT(*) AS hits, COUNT(DISTINCT ctime) AS windows FROM requests GROUP BY 1, 2"""
+
+_EDGE_WINDOWS = REQUESTS_CTE + """, ew AS (
+  SELECT ctime, cid, SUM(bytes)::BIGINT AS edge_bytes, COUNT(*) AS edge_hits
+  FROM requests WHERE node_role <> 'm' GROUP BY 1, 2
+)
+"""
+
+MONTHLY_95TH_BANDWIDTH_SQL = _EDGE_WINDOWS + f""", r AS (
+  SELECT {_MONTH} AS month, cid, edge_bytes * 8 / 300.0 AS bps,
+         row_number() OVER (PARTITION BY {_MONTH}, cid ORDER BY edge_bytes, ctime) AS pos,
+         COUNT(*) OVER (PARTITION BY {_MONTH}, cid) AS n
+  FROM ew
+)
+SELECT month, cid, MAX(n) AS samples, MAX(bps) FILTER (WHERE pos = (n * 95 + 99) // 100) AS p95_bps,
+       MAX(bps) AS peak_bps
+FROM r GROUP BY 1, 2"""
+
+CUSTOMER_PEAK_WINDOW_SQL = _EDGE_WINDOWS + """SELECT strftime(make_timestamp(ctime * 1000000), '%Y-%m-%d') AS day, cid,
+  ctime, edge_bytes, edge_hits FROM ew
+QUALIFY row_number() OVER (PARTITION BY day, cid ORDER BY edge_bytes DESC, ctime) = 1"""

@@ -24,6 +24,7 @@ from cdnpulse import config
 from cdnpulse.functions import columns as C
 from cdnpulse.operators import bandwidth as bw
 from cdnpulse.operators import rankings
+from cdnpulse.operators.parse import REQUESTS_CTE
 
 # Rows of the block-cut dimension that may be broadcast (about 100 bytes each).
 BROADCAST_ROW_LIMIT = 2_000_000
@@ -248,3 +249,97 @@ def isp_traffic_share(
     return per_isp.join(totals, "month").select(
         "month", "isp", "bytes", F.try_divide(F.col("bytes"), F.col("_total")).cast("double").alias("share")
     )
+
+
+# Reference SQL (DuckDB) for the tests. The range join is written directly.
+_CIDR_CTE = r"""cidr_parsed AS (
+  SELECT line_no,
+         regexp_extract(line, '^([0-9]+)\.([0-9]+)\.([0-9]+)\.([0-9]+)/([0-9]+),((?s:.*))$',
+                        ['a', 'b', 'c', 'd', 'len', 'label']) AS g
+  FROM ip_lines
+  WHERE regexp_matches(line, '^([0-9]+)\.([0-9]+)\.([0-9]+)\.([0-9]+)/([0-9]+),((?s:.*))$')
+), cidr_ok AS (
+  SELECT line_no, TRY_CAST(g.len AS INTEGER) AS prefix_len,
+         (TRY_CAST(g.a AS BIGINT) << 24) + (TRY_CAST(g.b AS BIGINT) << 16)
+           + (TRY_CAST(g.c AS BIGINT) << 8) + TRY_CAST(g.d AS BIGINT) AS address, g.label AS label
+  FROM cidr_parsed
+  WHERE TRY_CAST(g.a AS BIGINT) <= 255 AND TRY_CAST(g.b AS BIGINT) <= 255 AND TRY_CAST(g.c AS BIGINT) <= 255
+    AND TRY_CAST(g.d AS BIGINT) <= 255 AND TRY_CAST(g.len AS INTEGER) <= 32
+), cidr_latest AS (
+  SELECT (address >> (32 - prefix_len)) << (32 - prefix_len) AS network, prefix_len,
+         arg_max(label, line_no) AS label
+  FROM cidr_ok GROUP BY 1, 2
+), cidr_kept AS (SELECT * FROM cidr_latest WHERE label <> ''),
+cidr AS (
+  SELECT k.prefix_len, k.network, k.label FROM cidr_kept k
+  WHERE NOT EXISTS (
+    SELECT 1 FROM cidr_kept s
+    WHERE s.prefix_len < k.prefix_len
+      AND (k.network >> (32 - s.prefix_len)) << (32 - s.prefix_len) = s.network)
+)"""
+
+_GEO_CTE = REQUESTS_CTE + ", " + _CIDR_CTE + r""", req_ip AS (
+  SELECT *, CASE WHEN len(string_split(ip, '.')) = 4
+                  AND TRY_CAST(string_split(ip, '.')[1] AS BIGINT) <= 255
+                  AND TRY_CAST(string_split(ip, '.')[2] AS BIGINT) <= 255
+                  AND TRY_CAST(string_split(ip, '.')[3] AS BIGINT) <= 255
+                  AND TRY_CAST(string_split(ip, '.')[4] AS BIGINT) <= 255
+             THEN (TRY_CAST(string_split(ip, '.')[1] AS BIGINT) << 24)
+                + (TRY_CAST(string_split(ip, '.')[2] AS BIGINT) << 16)
+                + (TRY_CAST(string_split(ip, '.')[3] AS BIGINT) << 8)
+                + TRY_CAST(string_split(ip, '.')[4] AS BIGINT) END AS ipnum
+  FROM requests
+), located AS (
+  SELECT r.seq, r.ctime, r.cid, r.ip, r.bytes, c.label
+  FROM req_ip r LEFT JOIN cidr c
+    ON r.ipnum BETWEEN c.network AND c.network + (CAST(1 AS BIGINT) << (32 - c.prefix_len)) - 1
+), areas_cid AS (
+  SELECT ctime, cid, CASE WHEN split_part(label, ',', 1) = '中国' THEN label ELSE '其他' END AS area,
+         SUM(bytes)::BIGINT AS bytes
+  FROM located GROUP BY 1, 2, 3
+), areas AS (
+  SELECT * FROM areas_cid
+  UNION ALL
+  SELECT ctime, 'all', area, SUM(bytes)::BIGINT FROM areas_cid GROUP BY ctime, area
+)
+"""
+
+LOAD_CIDR_TABLE_SQL = "WITH " + _CIDR_CTE + " SELECT prefix_len, network, label FROM cidr"
+
+GEO_JOIN_SQL = _GEO_CTE + "SELECT * FROM located"
+
+AREA_TRAFFIC_SQL = _GEO_CTE + "SELECT * FROM areas"
+
+IP_AREA_REPORT_SQL = _GEO_CTE + """, ip_hits AS (
+  SELECT ctime, cid, ip, COUNT(*) AS hits FROM requests GROUP BY 1, 2, 3
+), top_ips AS (
+  SELECT ctime, cid, row_number() OVER (PARTITION BY ctime, cid ORDER BY hits DESC, ip) AS rank, ip, hits
+  FROM ip_hits QUALIFY rank <= 25
+), iptop AS (
+  SELECT ctime, cid, '[' || string_agg('[' || to_json(ip) || ',' || hits || ']', ',' ORDER BY rank) || ']' AS iptop
+  FROM top_ips GROUP BY 1, 2
+), iparea AS (
+  SELECT ctime, cid,
+         '[' || string_agg('[' || to_json(area) || ',' || bytes || ']', ',' ORDER BY bytes DESC, area) || ']' AS iparea
+  FROM areas GROUP BY 1, 2
+)
+SELECT a.cid, a.ctime, CASE WHEN a.cid = 'all' THEN '[["",0]]' ELSE i.iptop END AS iptop, a.iparea
+FROM iparea a LEFT JOIN iptop i USING (ctime, cid)"""
+
+UNMATCHED_IP_REPORT_SQL = _GEO_CTE + """SELECT ctime, cid,
+  COUNT(*) FILTER (WHERE label IS NULL) AS requests,
+  COALESCE(SUM(bytes) FILTER (WHERE label IS NULL), 0)::BIGINT AS bytes,
+  COUNT(DISTINCT ip) FILTER (WHERE label IS NULL) AS distinct_ips,
+  (COUNT(*) FILTER (WHERE label IS NULL))::DOUBLE / COUNT(*) AS share
+FROM located GROUP BY ctime, cid HAVING COUNT(*) FILTER (WHERE label IS NULL) > 0"""
+
+PROVINCE_TRAFFIC_SQL = _GEO_CTE + """SELECT ctime, split_part(label, ',', 2) AS province,
+  SUM(bytes)::BIGINT AS bytes, COUNT(*) AS hits
+FROM located WHERE split_part(label, ',', 1) = '中国' GROUP BY 1, 2"""
+
+ISP_TRAFFIC_SHARE_SQL = _GEO_CTE + r""", isp AS (
+  SELECT strftime(make_timestamp(ctime * 1000000), '%Y%m') AS month,
+         COALESCE(regexp_extract(label, '^[^,]*,[^,]*,[^,]*,((?s:.*))$', 1), '') AS isp, SUM(bytes)::BIGINT AS bytes
+  FROM located WHERE split_part(label, ',', 1) = '中国' GROUP BY 1, 2
+)
+SELECT month, isp, bytes, bytes::DOUBLE / SUM(bytes) OVER (PARTITION BY month) AS share FROM isp"""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cdnpulse import config
 from cdnpulse.functions import columns as C
-from cdnpulse.functions.grammar import FIELDS, split_fields
+from cdnpulse.functions.grammar import DUCKDB_LOG_PATTERN, FIELDS, split_fields
 
 REQUEST_COLUMNS = (
     "seq",
@@ -159,3 +159,59 @@ def parse_reject_summary(
         .groupBy("ctime", "reason")
         .agg(F.count(F.lit(1)).alias("lines"))
     )
+
+
+# Reference SQL (DuckDB) for the tests: the same grammar over the landing table,
+# written independently of the DataFrame code above.
+def landing_sql(interval: int = config.WINDOW_SECONDS) -> str:
+    return f"""landing AS (
+  SELECT seq, file_path, arrival, landed_at, line, arrival - arrival % {interval} AS ctime
+  FROM log_lines WHERE file_path LIKE '%.log'
+)"""
+
+
+def requests_sql(interval: int = config.WINDOW_SECONDS, cid_length: int = config.CID_LENGTH) -> str:
+    pat = DUCKDB_LOG_PATTERN.replace("'", "''")
+    return f"""WITH {landing_sql(interval)},
+matched AS (
+  SELECT seq, ctime, line,
+         regexp_extract(lower(line), '{pat}',
+           ['ip','url','cache_status','tag','node_role','status','bytes_text','cid']) AS g
+  FROM landing WHERE regexp_matches(lower(line), '{pat}')
+),
+parsed AS (
+  SELECT seq, ctime, g.ip AS ip, g.url AS url, g.cache_status AS cache_status, g.tag AS tag,
+         g.node_role AS node_role, g.status AS status, TRY_CAST(g.bytes_text AS BIGINT) AS bytes,
+         g.cid AS cid, line
+  FROM matched WHERE TRY_CAST(g.bytes_text AS BIGINT) IS NOT NULL
+),
+requests AS (SELECT * FROM parsed WHERE length(cid) = {cid_length})
+"""
+
+
+REQUESTS_CTE = requests_sql()
+
+SCAN_MINUTE_LOGS_SQL = "SELECT seq, arrival, file_path, line FROM log_lines WHERE file_path LIKE '%.log'"
+
+ASSIGN_WINDOWS_SQL = f"""WITH {landing_sql()}
+SELECT seq, arrival, ctime,
+       strftime(make_timestamp(ctime * 1000000), '%Y_%m_%d-%H-%M') AS window,
+       strftime(make_timestamp(ctime * 1000000), '%Y%m') AS month
+FROM landing"""
+
+PARSE_ACCESS_LOGS_SQL = REQUESTS_CTE + "SELECT * FROM parsed"
+
+FILTER_VALID_REQUESTS_SQL = REQUESTS_CTE + "SELECT * FROM requests"
+
+_BLANK = r"regexp_full_match(l.line, '[ \t\n\x0B\f\r]*')"
+
+PARSE_REJECT_SUMMARY_SQL = REQUESTS_CTE + f""",
+classified AS (
+  SELECT l.ctime,
+    CASE WHEN {_BLANK} THEN 'empty'
+         WHEN m.seq IS NOT NULL AND TRY_CAST(m.g.bytes_text AS BIGINT) IS NULL THEN 'overflow'
+         WHEN m.seq IS NULL THEN 'no_match'
+         WHEN length(m.g.cid) <> 22 THEN 'bad_cid' END AS reason
+  FROM landing l LEFT JOIN matched m ON l.seq = m.seq
+)
+SELECT ctime, reason, COUNT(*) AS lines FROM classified WHERE reason IS NOT NULL GROUP BY ctime, reason"""

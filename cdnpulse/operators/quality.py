@@ -14,7 +14,7 @@ from cdnpulse import config
 from cdnpulse.functions import columns as C
 from cdnpulse.operators import bandwidth as bw
 from cdnpulse.operators import rankings
-from cdnpulse.operators.parse import with_ctime
+from cdnpulse.operators.parse import landing_sql, with_ctime
 
 
 def window_spine(spark: SparkSession, begin: int, end: int, interval: int = config.WINDOW_SECONDS) -> DataFrame:
@@ -139,3 +139,30 @@ def reconcile_requests(requests: DataFrame, cidr: DataFrame) -> DataFrame:
     return report_reconciliation(
         requests, bw.bandwidth_report(requests), rankings.url_stats(requests), geo.area_traffic(requests, cidr)
     )
+
+
+# Reference SQL (DuckDB) for the tests.
+WINDOW_COMPLETENESS_SQL = f"""WITH {landing_sql()}, w AS (
+  SELECT ctime, COUNT(DISTINCT arrival)::INT AS minutes, COUNT(DISTINCT file_path) AS files, COUNT(*) AS lines,
+         COUNT(*) FILTER (WHERE regexp_full_match(line, '[ \\t\\n\\x0B\\f\\r]*')) AS empty_lines
+  FROM landing GROUP BY ctime
+), spine AS (SELECT range AS ctime FROM range(1711918800, 1711940400, 300))
+SELECT s.ctime, COALESCE(minutes, 0)::INT AS minutes, COALESCE(files, 0) AS files, COALESCE(lines, 0) AS lines,
+       COALESCE(empty_lines, 0) AS empty_lines
+FROM spine s LEFT JOIN w USING (ctime)"""
+
+_DELIVERIES_SQL = f"""WITH {landing_sql()}, d AS (
+  SELECT file_path, landed_at, MIN(ctime) AS ctime, COUNT(*) AS lines FROM landing GROUP BY 1, 2
+)
+"""
+
+LATE_FILE_REPORT_SQL = _DELIVERIES_SQL + """, s AS (SELECT ctime, MAX(staged_at) AS staged_at FROM staged_windows GROUP BY 1)
+SELECT d.file_path, d.landed_at, d.ctime,
+       floor((epoch_us(d.landed_at) - (d.ctime + 300) * 1000000) / 1000000)::BIGINT AS delay_seconds,
+       d.lines, COALESCE(d.landed_at > s.staged_at, false) AS missed_stage
+FROM d LEFT JOIN s USING (ctime)
+WHERE d.landed_at > make_timestamp((d.ctime + 600) * 1000000)"""
+
+DUPLICATE_FILE_REPORT_SQL = _DELIVERIES_SQL + """SELECT file_path, MIN(ctime) AS ctime, COUNT(*) AS deliveries,
+  MIN(landed_at) AS first_landed, MAX(landed_at) AS last_landed, SUM(lines)::BIGINT AS lines
+FROM d GROUP BY file_path HAVING COUNT(*) >= 2"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cdnpulse import config
 from cdnpulse.functions import columns as C
+from cdnpulse.operators.parse import REQUESTS_CTE
 
 KEY = ("ctime", "cid")
 
@@ -126,3 +127,75 @@ def monthly_top_ips(requests: DataFrame, n: int = config.TOP_N, tz: str = "UTC")
         .agg(F.count(F.lit(1)).alias("hits"))
     )
     return top_ips(hits, n, group=("month", "cid"))
+
+
+# Reference SQL (DuckDB) for the tests.
+_URLS_CTE = REQUESTS_CTE + """, url_stats AS (
+  SELECT ctime, cid, split_part(url, '?', 1) AS url_key, SUM(bytes)::BIGINT AS bytes, COUNT(*) AS hits
+  FROM requests GROUP BY ctime, cid, split_part(url, '?', 1)
+), by_bytes AS (
+  SELECT ctime, cid, row_number() OVER (PARTITION BY ctime, cid ORDER BY bytes DESC, url_key)::INT AS rank,
+         url_key, bytes, hits FROM url_stats QUALIFY rank <= 25
+), by_hits AS (
+  SELECT ctime, cid, row_number() OVER (PARTITION BY ctime, cid ORDER BY hits DESC, url_key)::INT AS rank,
+         url_key, bytes, hits FROM url_stats QUALIFY rank <= 25
+)
+"""
+
+URL_STATS_SQL = _URLS_CTE + "SELECT * FROM url_stats"
+TOP_URLS_BY_BYTES_SQL = _URLS_CTE + "SELECT * FROM by_bytes"
+TOP_URLS_BY_HITS_SQL = _URLS_CTE + "SELECT * FROM by_hits"
+
+
+def _json_list_sql(key: str, value_sql: str) -> str:
+    return f"'[' || string_agg('[' || to_json({key}) || ',' || {value_sql} || ']', ',' ORDER BY rank) || ']'"
+
+
+TOP_URL_REPORT_SQL = _URLS_CTE + f""", jb AS (
+  SELECT ctime, cid, {_json_list_sql('url_key', "'[' || bytes || ',' || hits || ']'")} AS topurlbytraffic
+  FROM by_bytes GROUP BY ctime, cid
+), jh AS (
+  SELECT ctime, cid, {_json_list_sql('url_key', "'[' || bytes || ',' || hits || ']'")} AS topurlbycount
+  FROM by_hits GROUP BY ctime, cid
+)
+SELECT jb.cid, jb.ctime, topurlbytraffic, topurlbycount FROM jb JOIN jh USING (ctime, cid)"""
+
+_IPS_CTE = REQUESTS_CTE + """, ip_hits AS (
+  SELECT ctime, cid, ip, COUNT(*) AS hits, SUM(bytes)::BIGINT AS bytes FROM requests GROUP BY ctime, cid, ip
+), top_ips AS (
+  SELECT ctime, cid, row_number() OVER (PARTITION BY ctime, cid ORDER BY hits DESC, ip)::INT AS rank, ip, hits
+  FROM ip_hits QUALIFY rank <= 25
+)
+"""
+
+IP_HITS_SQL = _IPS_CTE + "SELECT * FROM ip_hits"
+TOP_IPS_SQL = _IPS_CTE + "SELECT * FROM top_ips"
+
+ERROR_TOP_URLS_SQL = REQUESTS_CTE + """, e AS (
+  SELECT ctime, cid, split_part(url, '?', 1) AS url_key, COUNT(*) AS errors, SUM(bytes)::BIGINT AS error_bytes
+  FROM requests WHERE status LIKE '4%' OR status LIKE '5%' GROUP BY 1, 2, 3
+)
+SELECT ctime, cid, row_number() OVER (PARTITION BY ctime, cid ORDER BY errors DESC, url_key)::INT AS rank,
+       url_key, errors, error_bytes FROM e QUALIFY rank <= 25"""
+
+CACHE_MISS_TOP_URLS_SQL = REQUESTS_CTE + """, m AS (
+  SELECT ctime, cid, split_part(url, '?', 1) AS url_key, SUM(bytes)::BIGINT AS miss_bytes, COUNT(*) AS miss_hits
+  FROM requests WHERE cache_status = 'miss' GROUP BY 1, 2, 3
+)
+SELECT ctime, cid, row_number() OVER (PARTITION BY ctime, cid ORDER BY miss_bytes DESC, url_key)::INT AS rank,
+       url_key, miss_bytes, miss_hits FROM m QUALIFY rank <= 25"""
+
+MONTHLY_TOP_URLS_SQL = REQUESTS_CTE + """, m AS (
+  SELECT strftime(make_timestamp(ctime * 1000000), '%Y%m') AS month, cid, split_part(url, '?', 1) AS url_key,
+         SUM(bytes)::BIGINT AS bytes, COUNT(*) AS hits
+  FROM requests GROUP BY 1, 2, 3
+)
+SELECT month, cid, row_number() OVER (PARTITION BY month, cid ORDER BY bytes DESC, url_key)::INT AS rank,
+       url_key, bytes, hits FROM m QUALIFY rank <= 25"""
+
+MONTHLY_TOP_IPS_SQL = REQUESTS_CTE + """, m AS (
+  SELECT strftime(make_timestamp(ctime * 1000000), '%Y%m') AS month, cid, ip, COUNT(*) AS hits
+  FROM requests GROUP BY 1, 2, 3
+)
+SELECT month, cid, row_number() OVER (PARTITION BY month, cid ORDER BY hits DESC, ip)::INT AS rank, ip, hits
+FROM m QUALIFY rank <= 25"""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cdnpulse import config
 from cdnpulse.functions import columns as C
-from cdnpulse.operators.parse import with_ctime
+from cdnpulse.operators.parse import REQUESTS_CTE, landing_sql, with_ctime
 
 
 def kept_tag(tag: Column | str = "tag") -> Column:
@@ -89,3 +89,32 @@ def tag_line_counts(requests: DataFrame) -> DataFrame:
         F.sum("bytes").cast("bigint").alias("bytes"),
         F.count(F.lit(1)).alias("customers"),
     )
+
+
+# Reference SQL (DuckDB) for the tests.
+_KEPT_SQL = ("tag NOT IN ('', '-', 'pass') AND NOT contains(tag, 'origin') AND NOT contains(tag, '.')"
+             " AND NOT contains(tag, 'mozilla')")
+
+EXTRACT_MARKED_LINES_SQL = f"WITH {landing_sql()} SELECT ctime, seq, line FROM landing WHERE contains(line, '] \"')"
+
+ROUTE_BY_TAG_SQL = REQUESTS_CTE + f"SELECT ctime, tag, seq, line FROM requests WHERE {_KEPT_SQL}"
+
+_NODELESS_SQL = r"""'.*"[\t\n\x0B\f\r ]+[^\t\n\x0B\f\r ]+:([^\t\n\x0B\f\r ]+)/ .*'"""
+
+ROUTE_MIXED_LOGS_SQL = f"""WITH {landing_sql()}, t AS (
+  SELECT ctime, seq, line, contains(line, '] "') AS marked,
+         CASE WHEN contains(line, '] "') THEN 'marked'
+              WHEN regexp_full_match(lower(line), {_NODELESS_SQL})
+              THEN regexp_extract(lower(line), {_NODELESS_SQL}, 1) END AS tag
+  FROM landing
+)
+SELECT ctime, tag, seq, line FROM t WHERE tag IS NOT NULL AND (marked OR ({_KEPT_SQL}))"""
+
+TAG_HOST_TRAFFIC_SQL = REQUESTS_CTE + """SELECT ctime, split_part(url, '/', 1) AS host, SUM(bytes)::BIGINT AS bytes
+FROM requests WHERE tag = 'kestrel' GROUP BY 1, 2"""
+
+HOST_TRAFFIC_ALL_TAGS_SQL = REQUESTS_CTE + """SELECT ctime, tag, split_part(url, '/', 1) AS host,
+  SUM(bytes)::BIGINT AS bytes, COUNT(*) AS hits FROM requests GROUP BY 1, 2, 3"""
+
+TAG_LINE_COUNTS_SQL = REQUESTS_CTE + f"""SELECT ctime, tag, COUNT(*) AS lines, SUM(bytes)::BIGINT AS bytes,
+  COUNT(DISTINCT cid) AS customers FROM requests WHERE {_KEPT_SQL} GROUP BY 1, 2"""
