@@ -28,7 +28,7 @@ from cdnpulse import config
 from cdnpulse.functions import columns as C
 from cdnpulse.operators import bandwidth as bw
 from cdnpulse.operators import geo, rankings, routing, sizes
-from cdnpulse.operators.parse import parse_reject_summary, with_ctime
+from cdnpulse.operators.parse import parse_reject_summary, requests_from_lines, with_ctime
 from cdnpulse.sinks import lines as line_sinks
 from cdnpulse.sinks import reports as report_sinks
 from cdnpulse.sinks import text as text_sinks
@@ -152,11 +152,25 @@ def run_windows(
         ours = line_sinks.read_staged_sets(spark, layout.stage).where(F.col("ctime").isin(windows))
         cols = ["seq", "line", "file_path", "landed_at", "arrival", "ctime"]
         input_lines = previously_staged.select(*cols).unionByName(ours.select(*cols))
-    if not windows:
-        return bw.bandwidth_report(spark.createDataFrame([], line_sinks.REQUEST_TABLE_SCHEMA))
+    return produce_window_outputs(input_lines, cidr, layout, windows, replace, interval, n, tz)
 
-    from cdnpulse.operators.parse import requests_from_lines
 
+def produce_window_outputs(
+    input_lines: DataFrame,
+    cidr: DataFrame,
+    layout: OutputLayout,
+    windows: list[int],
+    replace: bool = False,
+    interval: int = config.WINDOW_SECONDS,
+    n: int = config.TOP_N,
+    tz: str = "UTC",
+) -> DataFrame:
+    """Parses the input lines of `windows` into the request table (and reject
+    counts), reads it back and writes the seven outputs. Returns the bandwidth
+    report of those windows."""
+    spark = input_lines.sparkSession
+    if not windows:
+        return bw.bandwidth_report(spark.createDataFrame([], line_sinks.REQUEST_TABLE_SCHEMA))
     line_sinks.write_request_table(requests_from_lines(input_lines, interval), layout.requests, tz)
     (
         parse_reject_summary(input_lines, interval)
