@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from cdnpulse import config
 from cdnpulse.functions import columns as C
 from cdnpulse.jobs.tables import DATA_BEGIN, DATA_END, cidr, landing, requests, table
+from cdnpulse.operators import bandwidth
 from cdnpulse.operators import bandwidth as bw
-from cdnpulse.operators import geo, rankings, routing, sizes
+from cdnpulse.operators import geo, parse, rankings, routing, sizes
 from cdnpulse.plans import window_run
 from cdnpulse.session import work_dir
 from cdnpulse.sinks import lines as line_sinks
@@ -116,3 +117,52 @@ def rerun_window(spark: SparkSession, data_dir: str) -> DataFrame:
     return window_run.rerun_window(
         landing(spark, data_dir), cidr(spark, data_dir), table(spark, data_dir, "staged_windows"), layout, RERUN_CTIME
     )
+
+
+# Reference SQL (DuckDB) for the tests.
+_MONTH = "strftime(make_timestamp(ctime * 1000000), '%Y%m')"
+_WINDOW = "strftime(make_timestamp(ctime * 1000000), '%Y_%m_%d-%H-%M')"
+
+
+def _monthly(report_sql: str, columns: str) -> str:
+    return f"SELECT {_MONTH} AS month, {columns} FROM ({report_sql})"
+
+
+BANDWIDTH_MONTHLY_UPSERT_SQL = bandwidth.counters_sql() + f""", saved AS (SELECT DISTINCT * FROM saved_bandwidth)
+SELECT {_MONTH} AS month, cid, ctime, edge, edgecode, up, upcode FROM report
+UNION ALL
+SELECT {_MONTH} AS month, cid, ctime, edge, edgecode, up, upcode FROM saved s
+WHERE NOT EXISTS (SELECT 1 FROM report r WHERE r.cid = s.cid AND r.ctime = s.ctime)"""
+
+TOPURL_MONTHLY_UPSERT_SQL = _monthly(rankings.TOP_URL_REPORT_SQL, "cid, ctime, topurlbytraffic, topurlbycount")
+FILEAREA_MONTHLY_UPSERT_SQL = _monthly(sizes.SIZE_REPORT_SQL, "cid, ctime, filearea")
+AREATOPIP_MONTHLY_UPSERT_SQL = _monthly(geo.IP_AREA_REPORT_SQL, "cid, ctime, iptop, iparea")
+
+TAG_FILE_EXPORT_SQL = f"SELECT {_WINDOW} AS window, tag, line FROM ({routing.ROUTE_BY_TAG_SQL})"
+MARKED_LINE_EXPORT_SQL = f"SELECT {_WINDOW} AS window, line FROM ({routing.EXTRACT_MARKED_LINES_SQL})"
+HOST_TRAFFIC_EXPORT_SQL = (
+    f"SELECT {_WINDOW} AS window, '(' || host || ',' || bytes || ')' AS text FROM ({routing.TAG_HOST_TRAFFIC_SQL})"
+)
+QUARANTINE_BAD_LINES_SQL = f"SELECT seq, ctime, file_path, reason, line FROM ({parse.REJECTED_LINES_SQL})"
+BUILD_REQUEST_TABLE_SQL = parse.REQUESTS_CTE + f"""SELECT seq, ctime, {_WINDOW} AS window, {_MONTH} AS month, ip, url,
+  cache_status, tag, node_role, status, bytes, cid, line FROM requests"""
+COMPACT_WINDOW_LOGS_SQL = f"""WITH {parse.landing_sql()}
+SELECT ctime, seq, line FROM landing WHERE ctime NOT IN (SELECT ctime FROM staged_windows)"""
+
+WINDOW_REPORT_RUN_SQL = bandwidth.counters_sql(
+    parse.requests_sql(where=f"ctime = {window_run.last_closed_window(RUN_NOW)} "
+                             f"AND landed_at <= make_timestamp({RUN_NOW}::BIGINT * 1000000)")
+) + "SELECT * FROM report"
+
+BACKFILL_REPORTS_SQL = bandwidth.counters_sql(
+    parse.requests_sql(where=f"""l0.ctime >= {DATA_BEGIN} AND l0.ctime < {DATA_END}
+      AND NOT EXISTS (SELECT 1 FROM staged_windows s WHERE s.ctime = l0.ctime AND l0.landed_at > s.staged_at)""")
+) + "SELECT * FROM report"
+
+RERUN_WINDOW_SQL = bandwidth.counters_sql(parse.requests_sql(where=f"ctime = {RERUN_CTIME}")) + f""", saved AS (
+  SELECT DISTINCT * FROM saved_bandwidth WHERE ctime = {RERUN_CTIME}
+)
+SELECT cid, ctime, edge, edgecode, up, upcode FROM report
+UNION ALL
+SELECT cid, ctime, edge, edgecode, up, upcode FROM saved s
+WHERE NOT EXISTS (SELECT 1 FROM report r WHERE r.cid = s.cid AND r.ctime = s.ctime)"""

@@ -197,7 +197,9 @@ UPPER_TRAFFIC_SQL = REQUESTS_CTE + f"SELECT ctime, cid, {_UP_SQL} FROM requests
 ERROR_COUNTS_SQL = REQUESTS_CTE + f"""SELECT ctime, cid, {_codes_sql('edge')},
   {_codes_sql('up')} FROM requests GROUP BY ctime, cid"""
 
-_COUNTERS_CTE = REQUESTS_CTE + f""", per_cid AS (
+def counters_sql(requests_cte: str = REQUESTS_CTE) -> str:
+    """CTEs `per_cid`, `counters` (with 'all') and `report` over a requests CTE."""
+    return requests_cte + f""", per_cid AS (
   SELECT ctime, cid, {_EDGE_SQL}, {_codes_sql('edge')}, {_UP_SQL}, {_codes_sql('up')}
   FROM requests GROUP BY ctime, cid
 ), counters AS (
@@ -212,6 +214,9 @@ _COUNTERS_CTE = REQUESTS_CTE + f""", per_cid AS (
 )
 """
 
+
+_COUNTERS_CTE = counters_sql()
+
 BANDWIDTH_REPORT_SQL = _COUNTERS_CTE + "SELECT * FROM report"
 
 HOURLY_BANDWIDTH_ROLLUP_SQL = _COUNTERS_CTE + f""", hourly AS (

@@ -163,16 +163,21 @@ def parse_reject_summary(
 
 # Reference SQL (DuckDB) for the tests: the same grammar over the landing table,
 # written independently of the DataFrame code above.
-def landing_sql(interval: int = config.WINDOW_SECONDS) -> str:
+def landing_sql(interval: int = config.WINDOW_SECONDS, where: str = "TRUE") -> str:
+    """The landing lines; `where` may add a condition on them (it sees `ctime`)."""
     return f"""landing AS (
-  SELECT seq, file_path, arrival, landed_at, line, arrival - arrival % {interval} AS ctime
-  FROM log_lines WHERE file_path LIKE '%.log'
+  SELECT * FROM (
+    SELECT seq, file_path, arrival, landed_at, line, arrival - arrival % {interval} AS ctime
+    FROM log_lines WHERE file_path LIKE '%.log'
+  ) AS l0 WHERE {where}
 )"""
 
 
-def requests_sql(interval: int = config.WINDOW_SECONDS, cid_length: int = config.CID_LENGTH) -> str:
+def requests_sql(
+    interval: int = config.WINDOW_SECONDS, cid_length: int = config.CID_LENGTH, where: str = "TRUE"
+) -> str:
     pat = DUCKDB_LOG_PATTERN.replace("'", "''")
-    return f"""WITH {landing_sql(interval)},
+    return f"""WITH {landing_sql(interval, where)},
 matched AS (
   SELECT seq, ctime, line,
          regexp_extract(lower(line), '{pat}',
@@ -205,13 +210,15 @@ FILTER_VALID_REQUESTS_SQL = REQUESTS_CTE + "SELECT * FROM requests"
 
 _BLANK = r"regexp_full_match(l.line, '[ \t\n\x0B\f\r]*')"
 
-PARSE_REJECT_SUMMARY_SQL = REQUESTS_CTE + f""",
+REJECTED_LINES_SQL = REQUESTS_CTE + f""",
 classified AS (
-  SELECT l.ctime,
+  SELECT l.seq, l.ctime, l.file_path, l.line,
     CASE WHEN {_BLANK} THEN 'empty'
          WHEN m.seq IS NOT NULL AND TRY_CAST(m.g.bytes_text AS BIGINT) IS NULL THEN 'overflow'
          WHEN m.seq IS NULL THEN 'no_match'
          WHEN length(m.g.cid) <> 22 THEN 'bad_cid' END AS reason
   FROM landing l LEFT JOIN matched m ON l.seq = m.seq
 )
-SELECT ctime, reason, COUNT(*) AS lines FROM classified WHERE reason IS NOT NULL GROUP BY ctime, reason"""
+SELECT * FROM classified WHERE reason IS NOT NULL"""
+
+PARSE_REJECT_SUMMARY_SQL = f"SELECT ctime, reason, COUNT(*) AS lines FROM ({REJECTED_LINES_SQL}) GROUP BY ctime, reason"

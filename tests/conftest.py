@@ -1,51 +1,8 @@
 import os
 import sys
-import tempfile
 
-import pytest
+sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+from sparkfixtures import duck, sf_dir, spark
 
-
-def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root
-
-
-@pytest.fixture(scope="session")
-def spark():
-    from pyspark.sql import SparkSession
-
-    s = (
-        SparkSession.builder.master("local[*]")
-        .appName("cdnpulse-tests")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
-        .getOrCreate()
-    )
-    s.sparkContext.setLogLevel("ERROR")
-    from cdnpulse.session import checkpoint_dir
-
-    if not checkpoint_dir(s):
-        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cdnpulse-tests-"))
-    yield s
-
-
-@pytest.fixture(scope="session")
-def sf_dir():
-    return os.path.join(data_root(), "sf0.01")
-
-
-@pytest.fixture(scope="session")
-def duck(sf_dir):
-    import duckdb
-
-    con = duckdb.connect()
-    for name in ("log_lines", "ip_lines", "staged_windows", "saved_bandwidth"):
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{sf_dir}/{name}.parquet')")
-    return con
+__all__ = ["duck", "sf_dir", "spark"]
