@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cdnpulse.operators.geo import load_cidr_table
 from cdnpulse.operators.parse import requests_from_lines
-from cdnpulse.sources.landing import landing_lines
+from cdnpulse.sources.landing import landing_lines, spread
 
 # The span the landing data covers: 2024-03-31 21:00 to 2024-04-01 03:00 UTC.
 DATA_BEGIN = 1711918800
@@ -18,8 +18,8 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def landing(spark: SparkSession, data_dir: str, start: int | None = None, end: int | None = None) -> DataFrame:
-    """Landing lines (`*.log` files only) of the data folder."""
-    return landing_lines(table(spark, data_dir, "log_lines"), start, end)
+    """Landing lines (`*.log` files only) of the data folder, spread over all cores."""
+    return spread(landing_lines(table(spark, data_dir, "log_lines"), start, end))
 
 
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:

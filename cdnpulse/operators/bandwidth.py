@@ -116,10 +116,19 @@ def pack_bandwidth(counters: DataFrame) -> DataFrame:
     )
 
 
+def with_platform_groups(df: DataFrame, key, aggs, cid_col: str = "cid") -> DataFrame:
+    """Aggregates per `key` and, in the same pass, per `key` without the customer,
+    labelling those rows 'all' (grouping sets: one scan, partial aggregation)."""
+    others = [k for k in key if k != cid_col]
+    out = df.groupingSets([list(key), others], *key).agg(*aggs, F.grouping(cid_col).alias("_platform"))
+    cid = F.when(F.col("_platform") == 1, F.lit(config.ALL_CID)).otherwise(F.col(cid_col))
+    return out.withColumn(cid_col, cid).drop("_platform")
+
+
 def bandwidth_report(requests: DataFrame) -> DataFrame:
     """The bandwidth report: four counter arrays per (cid, ctime), plus 'all' per window."""
-    per_customer = bandwidth_counters(requests)
-    return pack_bandwidth(with_platform_rows(per_customer, ALL_COUNTERS))
+    counters = with_platform_groups(requests, KEY, [*_edge_aggs(), *_code_aggs(), *_up_aggs()])
+    return pack_bandwidth(counters)
 
 
 def unpack_bandwidth(report: DataFrame) -> DataFrame:

@@ -156,14 +156,10 @@ def labelled_ip_hits(requests: DataFrame, cidr: DataFrame, broadcast_rows: int =
 
 def area_traffic_from_hits(labelled_hits: DataFrame) -> DataFrame:
     """Bytes per (ctime, cid, area), plus 'all' rows summed over customers."""
-    per_customer = (
-        labelled_hits.select("ctime", "cid", C.area_of("label").alias("area"), "bytes")
-        .groupBy("ctime", "cid", "area")
-        .agg(F.sum("bytes").cast("bigint").alias("bytes"))
-    )
-    return bw.with_platform_rows(per_customer, ["bytes"], key=("ctime", "area", "cid")).select(
-        "ctime", "cid", "area", "bytes"
-    )
+    areas = labelled_hits.select("ctime", "cid", C.area_of("label").alias("area"), "bytes")
+    return bw.with_platform_groups(
+        areas, ("ctime", "cid", "area"), [F.sum("bytes").cast("bigint").alias("bytes")]
+    ).select("ctime", "cid", "area", "bytes")
 
 
 def area_traffic(requests: DataFrame, cidr: DataFrame, broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:

@@ -138,6 +138,47 @@ def classify_lines(
     return m.select(*keep, reason.alias("reason"))
 
 
+def parse_with_reasons(
+    lines: DataFrame,
+    interval: int = config.WINDOW_SECONDS,
+    cid_length: int = config.CID_LENGTH,
+) -> DataFrame:
+    """Every landing line, with the request fields when it parses and its reject
+    `reason` (null for a valid request), from one regex pass. Persist it when
+    both the requests and the rejects are written."""
+    lines = with_ctime(lines, interval)
+    m = _matched(lines, [c for c in ("seq", "ctime", "file_path", "line") if c in lines.columns])
+    matched = F.size("_parts") == 9
+    bytes_value = F.get("_parts", 7).try_cast("bigint")
+    cid_ok = F.length(F.get("_parts", 8)) == F.lit(cid_length)
+    reason = (
+        F.when(C.is_blank("line"), F.lit("empty"))
+        .when(matched & bytes_value.isNull(), F.lit("overflow"))
+        .when(~matched, F.lit("no_match"))
+        .when(~cid_ok, F.lit("bad_cid"))
+    )
+    return m.select(
+        *[c for c in ("seq", "ctime", "file_path", "line") if c in m.columns],
+        *_fields(),
+        bytes_value.alias("bytes"),
+        reason.alias("reason"),
+    )
+
+
+def requests_of(parsed_with_reasons: DataFrame) -> DataFrame:
+    """The valid requests of `parse_with_reasons` output, in request-table columns."""
+    return parsed_with_reasons.where(F.col("reason").isNull()).select(*REQUEST_COLUMNS)
+
+
+def reject_summary_of(parsed_with_reasons: DataFrame) -> DataFrame:
+    """Per-window reject counts of `parse_with_reasons` output."""
+    return (
+        parsed_with_reasons.where(F.col("reason").isNotNull())
+        .groupBy("ctime", "reason")
+        .agg(F.count(F.lit(1)).alias("lines"))
+    )
+
+
 def rejected_lines(
     lines: DataFrame,
     interval: int = config.WINDOW_SECONDS,

@@ -28,7 +28,7 @@ from cdnpulse import config
 from cdnpulse.functions import columns as C
 from cdnpulse.operators import bandwidth as bw
 from cdnpulse.operators import geo, rankings, routing, sizes
-from cdnpulse.operators.parse import parse_reject_summary, requests_from_lines, with_ctime
+from cdnpulse.operators.parse import with_ctime
 from cdnpulse.sinks import lines as line_sinks
 from cdnpulse.sinks import reports as report_sinks
 from cdnpulse.sinks import text as text_sinks
@@ -171,15 +171,7 @@ def produce_window_outputs(
     spark = input_lines.sparkSession
     if not windows:
         return bw.bandwidth_report(spark.createDataFrame([], line_sinks.REQUEST_TABLE_SCHEMA))
-    line_sinks.write_request_table(requests_from_lines(input_lines, interval), layout.requests, tz)
-    (
-        parse_reject_summary(input_lines, interval)
-        .coalesce(1)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("ctime")
-        .parquet(layout.rejects)
-    )
+    line_sinks.write_requests_and_rejects(input_lines, layout.requests, layout.rejects, interval, tz)
     requests = line_sinks.read_request_table(spark, layout.requests).where(F.col("ctime").isin(windows))
     write_outputs(input_lines, requests, cidr, layout, replace=replace, n=n, tz=tz)
     return bw.bandwidth_report(requests)

@@ -55,6 +55,22 @@ def landing_lines(table: DataFrame, start: int | None = None, end: int | None =
     return table.where(cond)
 
 
+def spread(lines: DataFrame) -> DataFrame:
+    """Spreads lines over all cores when the scan yields fewer splits than cores.
+
+    Parsing is CPU-bound (one regex pass per line), so a landing table stored
+    as one large row group would otherwise parse in one task. A landing area
+    of many files already has many splits and is left as it is, so at scale
+    this adds no shuffle.
+    """
+    if lines.isStreaming:
+        return lines
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() >= cores:
+        return lines
+    return lines.repartition(cores)
+
+
 def read_landing_table(spark: SparkSession, path: str) -> DataFrame:
     """A landing-line table stored as Parquet."""
     return spark.read.parquet(path)
