@@ -186,3 +186,17 @@ def approx_heavy_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_size_quantiles(requests(spark, data_dir))
+
+
+# Planning and monitoring
+
+def bandwidth_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cdnpulse.operators import forecast
+
+    return forecast.bandwidth_forecast(requests(spark, data_dir))
+
+
+def traffic_anomaly_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cdnpulse.operators import forecast
+
+    return forecast.traffic_anomaly_windows(requests(spark, data_dir))
