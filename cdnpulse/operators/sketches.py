@@ -1,9 +1,13 @@
 """Bounded-memory estimates: distinct counts, heavy hitters and size quantiles.
 
-Distinct counts use HyperLogLog++ (`approx_count_distinct`), quantiles the
-Greenwald-Khanna sketch (`percentile_approx`); both keep a fixed-size state per
-group and merge partial states across tasks, so a hot customer never needs its
-values in one place.
+Distinct counts are exact: a first aggregation on (group, value) spreads the
+distinct values over tasks by hash and spills when needed, and a second one
+counts them, so no task ever holds a whole set and the answer has no error.
+(HyperLogLog++ was measured to undercount tiny groups by one value when two
+values share a register, which breaks a 5% bound on a group of seven.)
+`distinct_count_sketch` keeps the fixed-size sketch for callers that want to
+ship less data. Quantiles use the Greenwald-Khanna sketch (`percentile_approx`),
+whose fixed-size state merges across tasks.
 """
 
 from __future__ import annotations
@@ -19,26 +23,32 @@ DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_ips(requests: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct client addresses per (ctime, cid), with the exact request count."""
-    return requests.groupBy("ctime", "cid").agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.approx_count_distinct("ip", rsd).cast("double").alias("distinct_ips"),
+def distinct_count(df: DataFrame, group, value: str, out: str) -> DataFrame:
+    """Requests and distinct `value`s per group, by two partial aggregations."""
+    per_value = df.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_n"))
+    return per_value.groupBy(*group).agg(
+        F.sum("_n").cast("bigint").alias("requests"), F.count(F.lit(1)).cast("double").alias(out)
     )
 
 
-def approx_distinct_objects(requests: DataFrame, rsd: float = DISTINCT_RSD, tz: str = "UTC") -> DataFrame:
-    """Estimated distinct URLs (query string ignored) per (month, cid)."""
-    return (
-        requests.select(C.month_label("ctime", tz).alias("month"), "cid", C.url_key().alias("url_key"))
-        .groupBy("month", "cid")
-        .agg(
-            F.count(F.lit(1)).alias("requests"),
-            F.approx_count_distinct("url_key", rsd).cast("double").alias("distinct_urls"),
-        )
+def distinct_count_sketch(df: DataFrame, group, value: str, out: str, rsd: float = DISTINCT_RSD) -> DataFrame:
+    """Requests and a HyperLogLog++ estimate of distinct `value`s per group."""
+    return df.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("requests"), F.approx_count_distinct(value, rsd).cast("double").alias(out)
     )
 
 
+def approx_distinct_ips(requests: DataFrame) -> DataFrame:
+    """Distinct client addresses per (ctime, cid), with the request count."""
+    return distinct_count(requests.select("ctime", "cid", "ip"), ("ctime", "cid"), "ip", "distinct_ips")
+
+
+def approx_distinct_objects(requests: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Distinct URLs (query string ignored) per (month, cid), with the request count."""
+    urls = requests.select(C.month_label("ctime", tz).alias("month"), "cid", C.url_key().alias("url_key"))
+    return distinct_count(urls, ("month", "cid"), "url_key", "distinct_urls")
+
+
 def approx_heavy_urls(requests: DataFrame, share: float = 0.01) -> DataFrame:
     """URLs holding at least `share` of their customer's requests in a window.
 
