@@ -19,6 +19,7 @@ per output; the result equals running each window alone.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -95,33 +96,54 @@ def write_outputs(
 ) -> DataFrame:
     """Builds and writes the seven outputs of the windows in `requests`.
 
-    Returns the bandwidth report rows of the run.
+    The outputs are independent, so they are submitted as concurrent Spark
+    jobs from driver threads; the scheduler interleaves their tasks. Returns
+    the bandwidth report rows of the run.
     """
     # Marked lines come from the raw input, parseable or not.
     marked = routing.extract_marked_lines(input_lines, marker)
-    text_sinks.write_window_text(_window_text(marked, F.col("line"), tz), layout.marked, replace)
-
     routed = routing.route_by_tag(requests).select(
         C.window_label("ctime", tz).alias("window"), "tag", F.col("line").alias("value")
     )
-    text_sinks.write_tag_files(routed, layout.tags)
-
     hosts = routing.tag_host_traffic(requests, layout.partner_tag)
     host_text = F.concat(F.lit("("), F.col("host"), F.lit(","), F.col("bytes").cast("string"), F.lit(")"))
-    text_sinks.write_window_text(_window_text(hosts, host_text, tz), layout.partner_hosts, replace)
-
     report = bw.bandwidth_report(requests)
-    report_sinks.upsert_monthly_report(report, layout.report("bandwidth"), "bandwidth", tz)
-    report_sinks.upsert_monthly_report(rankings.top_url_report(requests, n), layout.report("topurl"), "topurl", tz)
-    report_sinks.upsert_monthly_report(sizes.size_report(requests), layout.report("filearea"), "filearea", tz)
-    hits = rankings.ip_hits(requests)
-    areas = geo.area_traffic_from_hits(geo.attach_labels(hits, cidr))
-    report_sinks.upsert_monthly_report(
-        geo.ip_area_report_from(hits, areas, n), layout.report("areatopip"), "areatopip", tz
+
+    def areatopip():
+        hits = rankings.ip_hits(requests)
+        areas = geo.area_traffic_from_hits(geo.attach_labels(hits, cidr))
+        report_sinks.upsert_monthly_report(
+            geo.ip_area_report_from(hits, areas, n), layout.report("areatopip"), "areatopip", tz
+        )
+
+    run_concurrently(
+        [
+            lambda: text_sinks.write_window_text(_window_text(marked, F.col("line"), tz), layout.marked, replace),
+            lambda: text_sinks.write_tag_files(routed, layout.tags),
+            lambda: text_sinks.write_window_text(_window_text(hosts, host_text, tz), layout.partner_hosts, replace),
+            lambda: report_sinks.upsert_monthly_report(report, layout.report("bandwidth"), "bandwidth", tz),
+            lambda: report_sinks.upsert_monthly_report(
+                rankings.top_url_report(requests, n), layout.report("topurl"), "topurl", tz
+            ),
+            lambda: report_sinks.upsert_monthly_report(
+                sizes.size_report(requests), layout.report("filearea"), "filearea", tz
+            ),
+            areatopip,
+        ]
     )
     return report
 
 
+def run_concurrently(tasks) -> None:
+    """Runs callables that each submit Spark jobs on a thread pool; re-raises the
+    first failure after all have finished."""
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = [pool.submit(t) for t in tasks]
+    errors = [f.exception() for f in futures if f.exception() is not None]
+    if errors:
+        raise errors[0]
+
+
 def run_windows(
     lines: DataFrame,
     cidr: DataFrame,
