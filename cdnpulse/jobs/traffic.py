@@ -54,3 +54,7 @@ def cache_hit_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_bandwidth_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return bw.rollup_bandwidth(bw.bandwidth_report(requests(spark, data_dir)), 3600, "hour")
+
+
+def cache_status_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bw.cache_status_mix(requests(spark, data_dir))

@@ -2,13 +2,13 @@
 
 All counters are plain sums, so every aggregation here runs partial (map-side)
 before its shuffle; a hot customer costs one partial row per task, not a hot
-reducer. The platform row 'all' is summed from the per-customer rows (a small
-second aggregation) instead of expanding every request twice.
+reducer. The platform row 'all' comes from a second grouping set of the same
+aggregation, so the requests are read and parsed once for both.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cdnpulse import config
@@ -153,6 +153,17 @@ def cache_hit_ratio(requests: DataFrame) -> DataFrame:
     )
 
 
+def cache_status_mix(requests: DataFrame) -> DataFrame:
+    """Requests and bytes per cache status and tier per (ctime, cid), with each
+    status's share of the tier's requests, to watch hit, miss, expired and
+    refresh behaviour per customer."""
+    per_status = requests.groupBy(*KEY, C.tier().alias("tier"), "cache_status").agg(
+        F.count(F.lit(1)).alias("requests"), F.sum("bytes").cast("bigint").alias("bytes")
+    )
+    tier_total = F.sum("requests").over(Window.partitionBy(*KEY, "tier"))
+    return per_status.withColumn("share", (F.col("requests") / tier_total).cast("double"))
+
+
 def rollup_bandwidth(report: DataFrame, interval: int = 3600, time_col: str = "hour") -> DataFrame:
     """Rolls a bandwidth report up to longer windows by slot-wise sums per cid.
 
@@ -243,3 +254,10 @@ SELECT ctime, cid,
   CASE WHEN edge_bytes <> 0 THEN (edge_bytes - miss_bytes)::DOUBLE / edge_bytes END AS byte_hit_ratio,
   (edge_hits - miss_hits)::DOUBLE / edge_hits AS request_hit_ratio
 FROM e"""
+
+CACHE_STATUS_MIX_SQL = REQUESTS_CTE + """, m AS (
+  SELECT ctime, cid, CASE WHEN node_role = 'm' THEN 'up' ELSE 'edge' END AS tier, cache_status,
+         COUNT(*) AS requests, SUM(bytes)::BIGINT AS bytes
+  FROM requests GROUP BY 1, 2, 3, 4
+)
+SELECT *, requests::DOUBLE / SUM(requests) OVER (PARTITION BY ctime, cid, tier) AS share FROM m"""

@@ -73,16 +73,25 @@ def malformed_ip_lines(ip_lines: DataFrame) -> DataFrame:
     return parse_ip_lines(ip_lines).where(~F.col("ok")).select("line_no")
 
 
-def load_cidr_table(ip_lines: DataFrame) -> DataFrame:
+def load_cidr_table(ip_lines: DataFrame, observation=None) -> DataFrame:
     """Disjoint labelled prefixes `(prefix_len, network, label)`.
 
     Host bits are cleared; a repeated prefix keeps the label of its highest
     line number (even an empty one); empty labels are dropped; then every
     prefix covered by a shorter remaining prefix is dropped, so the shortest
     labelled prefix wins. Shadowing is an anti-join against each entry's (at
-    most 32) ancestors, not a pairwise comparison.
+    most 32) ancestors, not a pairwise comparison. Pass a
+    `pyspark.sql.Observation` to receive the counts of lines read and of
+    malformed lines skipped once the table is first computed.
     """
-    parsed = parse_ip_lines(ip_lines).where("ok")
+    parsed = parse_ip_lines(ip_lines)
+    if observation is not None:
+        parsed = parsed.observe(
+            observation,
+            F.count(F.lit(1)).alias("lines"),
+            F.sum(F.when(F.col("ok"), F.lit(0)).otherwise(F.lit(1))).alias("malformed"),
+        )
+    parsed = parsed.where("ok")
     latest = parsed.groupBy("network", "prefix_len").agg(F.max_by("label", "line_no").alias("label"))
     kept = latest.where(F.col("label") != F.lit(""))
     ancestors = kept.select(
