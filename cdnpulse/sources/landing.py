@@ -85,15 +85,25 @@ def minute_folders(start: int, end: int) -> list[tuple[int, str]]:
     return out
 
 
-def _existing(spark: SparkSession, paths: list[str]) -> list[str]:
-    """The paths that exist, checked through the Hadoop file system of each path."""
+def _minute_globs(root: str, folders: list[tuple[int, str]]) -> list[str]:
+    """One glob per hour folder, listing that hour's wanted minutes in braces."""
+    by_hour: dict[str, list[str]] = {}
+    for _, rel in folders:
+        hour, minute = rel.rsplit("/", 1)
+        by_hour.setdefault(hour, []).append(minute)
+    return [f"{root}/{hour}/{{{','.join(minutes)}}}" for hour, minutes in by_hour.items()]
+
+
+def _existing(spark: SparkSession, globs: list[str]) -> list[str]:
+    """The globs that match at least one folder: one listing call per hour, not per minute."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     found = []
-    for p in paths:
-        hp = jvm.org.apache.hadoop.fs.Path(p)
-        if hp.getFileSystem(conf).exists(hp):
-            found.append(p)
+    for g in globs:
+        hp = jvm.org.apache.hadoop.fs.Path(g)
+        matches = hp.getFileSystem(conf).globStatus(hp)
+        if matches is not None and len(matches) > 0:
+            found.append(g)
     return found
 
 
@@ -105,9 +115,7 @@ def read_landing_files(spark: SparkSession, root: str, start: int, end: int) ->
     `landed_at` the file's modification time (UTC wall clock).
     """
     root = root.rstrip("/")
-    folders = minute_folders(start, end)
-    wanted = {f"{root}/{rel}": m for m, rel in folders}
-    present = _existing(spark, list(wanted))
+    present = _existing(spark, _minute_globs(root, minute_folders(start, end)))
     if not present:
         return spark.createDataFrame([], LANDING_SCHEMA)
     raw = (
