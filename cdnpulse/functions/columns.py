@@ -137,12 +137,10 @@ def label_country(label: Column | str = "label") -> Column:
     return F.substring_index(col_of(label), ",", 1)
 
 
-def area_of(label: Column | str = "label") -> Column:
-    """The whole label for home-country addresses; OTHER_AREA for all others, null included."""
+def area_of(label: Column | str = "label", home: str = config.HOME_COUNTRY, other: str = config.OTHER_AREA) -> Column:
+    """The whole label for home-country addresses; `other` for all others, null included."""
     lab = col_of(label)
-    return F.when(label_country(lab) == F.lit(config.HOME_COUNTRY), lab).otherwise(
-        F.lit(config.OTHER_AREA)
-    )
+    return F.when(label_country(lab) == F.lit(home), lab).otherwise(F.lit(other))
 
 
 def json_pairs(entries: Column, key: str, value: Column | str | list) -> Column:

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cdnpulse.jobs.tables import DATA_BEGIN, DATA_END, cidr, landing, requests, table
-from cdnpulse.operators import billing, geo, quality, rankings, routing, sizes, sketches
-from cdnpulse.operators.parse import assign_windows
+from cdnpulse.functions.columns import month_label
+from cdnpulse.operators import billing, forecast, geo, quality, rankings, routing, sizes, sketches
+from cdnpulse.operators.parse import requests_from_lines
 
 
 # Rankings
@@ -66,14 +67,10 @@ def size_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_size_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    from cdnpulse.operators.parse import requests_from_lines
-
     return sizes.size_report(requests_from_lines(landing(spark, data_dir), interval=3600))
 
 
 def monthly_size_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    from cdnpulse.functions.columns import month_label
-
     reqs = requests(spark, data_dir).withColumn("month", month_label("ctime"))
     return sizes.size_report(reqs, time_col="month").select("month", "cid", "filearea")
 
@@ -191,12 +188,8 @@ def approx_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 # Planning and monitoring
 
 def bandwidth_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    from cdnpulse.operators import forecast
-
     return forecast.bandwidth_forecast(requests(spark, data_dir))
 
 
 def traffic_anomaly_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    from cdnpulse.operators import forecast
-
     return forecast.traffic_anomaly_windows(requests(spark, data_dir))

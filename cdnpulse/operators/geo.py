@@ -163,17 +163,26 @@ def labelled_ip_hits(requests: DataFrame, cidr: DataFrame, broadcast_rows: int =
     return attach_labels(rankings.ip_hits(requests), cidr, "ip", broadcast_rows)
 
 
-def area_traffic_from_hits(labelled_hits: DataFrame) -> DataFrame:
-    """Bytes per (ctime, cid, area), plus 'all' rows summed over customers."""
-    areas = labelled_hits.select("ctime", "cid", C.area_of("label").alias("area"), "bytes")
+def area_traffic_from_hits(
+    labelled_hits: DataFrame, home: str = config.HOME_COUNTRY, other: str = config.OTHER_AREA
+) -> DataFrame:
+    """Bytes per (ctime, cid, area), plus 'all' rows over all customers. The area is
+    the whole label for `home`-country addresses and `other` for the rest."""
+    areas = labelled_hits.select("ctime", "cid", C.area_of("label", home, other).alias("area"), "bytes")
     return bw.with_platform_groups(
         areas, ("ctime", "cid", "area"), [F.sum("bytes").cast("bigint").alias("bytes")]
     ).select("ctime", "cid", "area", "bytes")
 
 
-def area_traffic(requests: DataFrame, cidr: DataFrame, broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def area_traffic(
+    requests: DataFrame,
+    cidr: DataFrame,
+    home: str = config.HOME_COUNTRY,
+    other: str = config.OTHER_AREA,
+    broadcast_rows: int = BROADCAST_ROW_LIMIT,
+) -> DataFrame:
     """Bytes per home-country label per (ctime, cid); foreign and unknown fold into one area."""
-    return area_traffic_from_hits(labelled_ip_hits(requests, cidr, broadcast_rows))
+    return area_traffic_from_hits(labelled_ip_hits(requests, cidr, broadcast_rows), home, other)
 
 
 def ip_area_report_from(ip_hits: DataFrame, areas: DataFrame, n: int = config.TOP_N) -> DataFrame:
