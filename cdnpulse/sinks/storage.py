@@ -33,10 +33,3 @@ def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
         if st.isDirectory() and name.startswith(prefix):
             out.append(unquote(name[len(prefix):]))
     return out
-
-
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Deletes a scratch folder this library created earlier in the same run."""
-    fs, p = _fs_path(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
