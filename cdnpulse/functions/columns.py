@@ -160,5 +160,9 @@ def json_pairs(entries: Column, key: str, value: Column | str | list) -> Column:
 
 
 def is_blank(line: Column | str = "line") -> Column:
-    """Empty, or only ASCII whitespace (space, tab, LF, VT, FF, CR)."""
-    return col_of(line).rlike("^[ \\t\\n\\x0B\\f\\r]*$")
+    """Empty, or only ASCII whitespace (space, tab, LF, VT, FF, CR).
+
+    `\\z` is the very end of the text; `$` would also match before a trailing
+    Unicode line separator, which is not whitespace here.
+    """
+    return col_of(line).rlike("^[ \\t\\n\\x0B\\f\\r]*\\z")

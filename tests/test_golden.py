@@ -139,3 +139,11 @@ def test_host_traffic_and_routing(lines, requests):
 def test_rejects_split_every_line(lines):
     got = {(r.reason, r.lines) for r in parse.parse_reject_summary(lines).collect()}
     assert got == {("no_match", 3), ("bad_cid", 1)}
+
+
+def test_blank_means_ascii_whitespace_only(spark):
+    # Made-up lines: blank ones, and one ending in a Unicode line separator.
+    rows = [(1, "p.log", ARRIVAL, None, ""), (2, "p.log", ARRIVAL, None, " \t\x0b\x0c\r"), (3, "p.log", ARRIVAL, None, "  \u2028")]
+    df = spark.createDataFrame(rows, "seq bigint, file_path string, arrival bigint, landed_at timestamp_ntz, line string")
+    got = {r.seq: r.reason for r in parse.rejected_lines(df).collect()}
+    assert got == {1: "empty", 2: "empty", 3: "no_match"}
