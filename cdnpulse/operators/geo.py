@@ -168,10 +168,11 @@ def area_traffic_from_hits(
 ) -> DataFrame:
     """Bytes per (ctime, cid, area), plus 'all' rows over all customers. The area is
     the whole label for `home`-country addresses and `other` for the rest."""
-    areas = labelled_hits.select("ctime", "cid", C.area_of("label", home, other).alias("area"), "bytes")
+    measures = ["bytes"] + (["hits"] if "hits" in labelled_hits.columns else [])
+    areas = labelled_hits.select("ctime", "cid", C.area_of("label", home, other).alias("area"), *measures)
     return bw.with_platform_groups(
-        areas, ("ctime", "cid", "area"), [F.sum("bytes").cast("bigint").alias("bytes")]
-    ).select("ctime", "cid", "area", "bytes")
+        areas, ("ctime", "cid", "area"), [F.sum(m).cast("bigint").alias(m) for m in measures]
+    ).select("ctime", "cid", "area", *measures)
 
 
 def area_traffic(
@@ -182,7 +183,8 @@ def area_traffic(
     broadcast_rows: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Bytes per home-country label per (ctime, cid); foreign and unknown fold into one area."""
-    return area_traffic_from_hits(labelled_ip_hits(requests, cidr, broadcast_rows), home, other)
+    areas = area_traffic_from_hits(labelled_ip_hits(requests, cidr, broadcast_rows), home, other)
+    return areas.select("ctime", "cid", "area", "bytes")
 
 
 def ip_area_report_from(ip_hits: DataFrame, areas: DataFrame, n: int = config.TOP_N) -> DataFrame:
@@ -191,9 +193,13 @@ def ip_area_report_from(ip_hits: DataFrame, areas: DataFrame, n: int = config.TO
     `iptop` is the ranked [ip, hits] list ('all' gets [["",0]]); `iparea` lists
     every area of the row as [area, bytes], by bytes descending then area.
     """
-    top = rankings.ranked_json(rankings.top_ips(ip_hits, n), ("ctime", "cid"), "ip", "hits", "iptop")
+    key = ("ctime", "cid")
+    # Both lists carry both measures (requests and bytes per address), so the
+    # per-address aggregate under them is one computation, not two.
+    top_rows = rankings.top_k(ip_hits, key, [F.desc("hits"), F.asc("ip")], n)
+    top = rankings.ranked_json(top_rows, key, "ip", "hits", "iptop", carry=["bytes"])
     ranked_areas = areas.withColumn("rank", F.struct(-F.col("bytes"), F.col("area")))
-    area_json = rankings.ranked_json(ranked_areas, ("ctime", "cid"), "area", "bytes", "iparea")
+    area_json = rankings.ranked_json(ranked_areas, key, "area", "bytes", "iparea", carry=["hits"])
     placeholder = F.lit('[["",0]]')
     return area_json.join(top, ["ctime", "cid"], "left").select(
         "cid",

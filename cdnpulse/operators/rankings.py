@@ -49,12 +49,15 @@ def top_urls_by_hits(stats: DataFrame, n: int = config.TOP_N) -> DataFrame:
     return r.select(*KEY, F.col("rank").cast("int"), "url_key", "bytes", "hits")
 
 
-def ranked_json(ranked: DataFrame, group, key: str, value, out: str) -> DataFrame:
+def ranked_json(ranked: DataFrame, group, key: str, value, out: str, carry=()) -> DataFrame:
     """One row per group: its ranked entries as compact positional JSON, in rank order.
 
     Each group holds at most n entries, so the collected list is bounded.
+    `carry` names columns kept in the collected entries without being
+    rendered; two reports that carry the same measures from one aggregate
+    keep that aggregate identical, so Spark computes it once and reuses it.
     """
-    fields = [key] + (value if isinstance(value, list) else [value])
+    fields = [key] + (value if isinstance(value, list) else [value]) + list(carry)
     entries = F.sort_array(F.collect_list(F.struct(F.col("rank"), *[F.col(f) for f in fields])))
     return ranked.groupBy(*group).agg(C.json_pairs(entries, key, value).alias(out))
 
