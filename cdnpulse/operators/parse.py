@@ -108,8 +108,34 @@ def requests_from_lines(
     interval: int = config.WINDOW_SECONDS,
     cid_length: int = config.CID_LENGTH,
 ) -> DataFrame:
-    """Landing lines to valid requests: parse, then the customer-id check."""
-    return filter_valid_requests(parse_access_logs(lines, interval), cid_length)
+    """Landing lines to valid requests: the grammar, the byte range and the
+    customer-id check as one filter.
+
+    One filter keeps the plan shape the same wherever the requests are used,
+    so Spark recognises two branches over the same requests as one
+    computation and reuses its shuffle instead of parsing twice.
+    """
+    lines = with_ctime(lines, interval)
+    m = _matched(lines, ["seq", "ctime", "line"])
+    valid = (
+        (F.size("_parts") == 9)
+        & F.get("_parts", 7).try_cast("bigint").isNotNull()
+        & (F.length(F.get("_parts", 8)) == F.lit(cid_length))
+    )
+    typed = m.where(valid).select("seq", "ctime", "line", *_fields())
+    return typed.select(
+        "seq",
+        "ctime",
+        "ip",
+        "url",
+        "cache_status",
+        "tag",
+        "node_role",
+        "status",
+        F.col("bytes_text").try_cast("bigint").alias("bytes"),
+        "cid",
+        "line",
+    )
 
 
 def classify_lines(
