@@ -4,7 +4,6 @@ range equals running its windows one at a time."""
 import os
 import tempfile
 
-
 from cdnpulse.jobs.tables import table
 from cdnpulse.operators import bandwidth, geo, parse, rankings, sizes
 from cdnpulse.plans.window_run import OutputLayout, backfill_reports, rerun_window
