@@ -28,12 +28,20 @@ _ANCHORED = "(?d)^.*?" + LOG_PATTERN.replace("$", "") + "$"
 _REPLACEMENT = "".join("\n$%d" % (i + 1) for i in range(len(FIELDS)))
 
 
+# Every match of LOG_PATTERN ends with three digits, then status, bytes sent,
+# body bytes and the customer id. Lines without that tail cannot match, so they
+# skip the full pattern, whose three quoted fields can backtrack badly on junk.
+_TAIL_SCREEN = r"(?d)\d{3}\s+\d+\s+\d+\s+\d+\s+\S*$"
+
+
 def split_fields(lowered_line: Column) -> Column:
     """Array of 9 strings (first empty) for a matching line, else a 1-element array.
 
-    One regex pass per line captures all eight groups at once.
+    One regex pass per line captures all eight groups at once, after a cheap
+    linear screen that only rejects lines the pattern cannot match.
     """
-    return F.split(F.regexp_replace(lowered_line, _ANCHORED, _REPLACEMENT), "\n", -1)
+    full = F.split(F.regexp_replace(lowered_line, _ANCHORED, _REPLACEMENT), "\n", -1)
+    return F.when(lowered_line.rlike(_TAIL_SCREEN), full).otherwise(F.array(lowered_line))
 
 
 # The same grammar for DuckDB (RE2). RE2 has leftmost-first submatch semantics
