@@ -150,11 +150,12 @@ def test_blank_means_ascii_whitespace_only(spark):
 
 
 def test_junk_with_many_quotes_is_rejected_quickly(spark):
-    # A made-up junk line: hundreds of quoted pairs and no valid ending.
+    # A made-up junk line: many quoted pairs and no valid ending. Without the
+    # tail screen the quoted fields backtrack for minutes on a line like this.
     import time
 
-    junk = 't1 t2 1.2.3.4 GET "http://a/b"/1.1 - ' + '"x" ' * 400 + "end"
+    junk = 't1 t2 1.2.3.4 GET "http://a/b"/1.1 - ' + '"x" ' * 1500 + "end"
     df = spark.createDataFrame([(1, "p.log", ARRIVAL, None, junk)], "seq bigint, file_path string, arrival bigint, landed_at timestamp_ntz, line string")
     start = time.time()
     assert [r.reason for r in parse.rejected_lines(df).collect()] == ["no_match"]
-    assert time.time() - start < 5
+    assert time.time() - start < 30
