@@ -35,28 +35,33 @@ def _seeded_layout(spark: SparkSession, data_dir: str, name: str) -> window_run.
 
 
 def bandwidth_monthly_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upserts the bandwidth report into a monthly table seeded with the saved rows."""
     layout = _seeded_layout(spark, data_dir, "bandwidth-upsert")
     new = bw.bandwidth_report(requests(spark, data_dir))
     return report_sinks.upsert_monthly_report(new, layout.report("bandwidth"), "bandwidth")
 
 
 def topurl_monthly_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upserts the top-URL report into a new monthly table."""
     path = work_dir(spark, "topurl-upsert")
     return report_sinks.upsert_monthly_report(rankings.top_url_report(requests(spark, data_dir)), path, "topurl")
 
 
 def filearea_monthly_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upserts the size report into a new monthly table."""
     path = work_dir(spark, "filearea-upsert")
     return report_sinks.upsert_monthly_report(sizes.size_report(requests(spark, data_dir)), path, "filearea")
 
 
 def areatopip_monthly_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upserts the IP and area report into a new monthly table."""
     path = work_dir(spark, "areatopip-upsert")
     report = geo.ip_area_report(requests(spark, data_dir), cidr(spark, data_dir))
     return report_sinks.upsert_monthly_report(report, path, "areatopip")
 
 
 def tag_file_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes each tag's original lines per window as text and reads them back."""
     path = work_dir(spark, "tag-files")
     routed = routing.route_by_tag(requests(spark, data_dir)).select(
         C.window_label("ctime").alias("window"), "tag", F.col("line").alias("value")
@@ -66,6 +71,7 @@ def tag_file_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def marked_line_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes each window's marked lines as text and reads them back."""
     path = work_dir(spark, "marked")
     marked = routing.extract_marked_lines(landing(spark, data_dir)).select(
         C.window_label("ctime").alias("window"), F.col("line").alias("value")
@@ -75,6 +81,7 @@ def marked_line_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def host_traffic_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the partner tag's per-host bytes as '(host,bytes)' text per window."""
     path = f"{work_dir(spark, 'hosts')}/{config.PARTNER_TAG}/bandwidth"
     hosts = routing.tag_host_traffic(requests(spark, data_dir), config.PARTNER_TAG)
     text = F.concat(F.lit("("), F.col("host"), F.lit(","), F.col("bytes").cast("string"), F.lit(")"))
@@ -83,21 +90,25 @@ def host_traffic_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes every rejected landing line with its reason and reads the quarantine back."""
     return line_sinks.quarantine_bad_lines(landing(spark, data_dir), work_dir(spark, "quarantine"))
 
 
 def build_request_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the typed request table (and reject counts) and reads it back."""
     root = work_dir(spark, "request-table")
     return line_sinks.build_request_table(landing(spark, data_dir), f"{root}/requests", f"{root}/rejects")
 
 
 def compact_window_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stages each unstaged window's lines as one set and returns the new sets."""
     return line_sinks.compact_window_logs(
         landing(spark, data_dir), table(spark, data_dir, "staged_windows"), work_dir(spark, "stage")
     )
 
 
 def window_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periodic run at a fixed instant: all seven outputs of the last closed window."""
     layout = _seeded_layout(spark, data_dir, "window-run")
     return window_run.window_report_run(
         landing(spark, data_dir), cidr(spark, data_dir), table(spark, data_dir, "staged_windows"), layout, RUN_NOW
@@ -105,6 +116,7 @@ def window_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All seven outputs for every window of the data's span in one run."""
     layout = _seeded_layout(spark, data_dir, "backfill")
     return window_run.backfill_reports(
         landing(spark, data_dir), cidr(spark, data_dir), table(spark, data_dir, "staged_windows"), layout,
@@ -113,6 +125,7 @@ def backfill_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rerun_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recomputes one window from all its lines and replaces it in every output."""
     layout = _seeded_layout(spark, data_dir, "rerun")
     return window_run.rerun_window(
         landing(spark, data_dir), cidr(spark, data_dir), table(spark, data_dir, "staged_windows"), layout, RERUN_CTIME
