@@ -113,3 +113,36 @@ def test_anomalies_flag_a_spike(spark):
     df = spark.createDataFrame(rows, "seq bigint, file_path string, arrival bigint, landed_at timestamp_ntz, line string")
     flagged = forecast.traffic_anomaly_windows(parse.requests_from_lines(df)).collect()
     assert [(r.ctime, r.reason) for r in flagged] == [(base + 6000, "traffic_spike")]
+
+
+def test_reconciliation_agrees_with_request_totals(spark, sf_dir, duck):
+    want = dict(exact(duck, "SELECT ctime, SUM(bytes)::BIGINT FROM requests GROUP BY ctime"))
+    rows = analytics.report_reconciliation(spark, sf_dir).collect()
+    assert len(rows) == len(want)
+    for r in rows:
+        total = want[r.ctime]
+        assert (r.request_bytes, r.bandwidth_bytes, r.url_bytes, r.area_bytes) == (total,) * 4
+        assert r.agree
+
+
+def test_forecast_on_real_data_matches_direct_computation(spark, sf_dir, duck):
+    rows = exact(
+        duck, "SELECT cid, ctime, SUM(bytes)::BIGINT FROM requests WHERE node_role <> 'm' GROUP BY cid, ctime"
+    )
+    last = max(c for _, c, _ in rows)
+    lookback, alpha = 288, 0.2
+    first = last - (lookback - 1) * 300
+    series = {}
+    for cid, ctime, b in rows:
+        if ctime >= first:
+            series.setdefault(cid, np.zeros(lookback))[(ctime - first) // 300] = b * 8 / 300
+    t = np.arange(lookback, dtype=float)
+    w = alpha * (1 - alpha) ** (lookback - 1 - t)
+    got = {r.cid: r for r in analytics.bandwidth_forecast(spark, sf_dir).collect()}
+    assert set(got) == set(series)
+    for cid, y in series.items():
+        slope = np.polyfit(t, y, 1)[0]
+        level = (w * y).sum() / w.sum()
+        assert math.isclose(got[cid].trend_bps_per_window, slope, rel_tol=1e-6, abs_tol=1e-6)
+        assert math.isclose(got[cid].level_bps, level, rel_tol=1e-6, abs_tol=1e-6)
+        assert math.isclose(got[cid].forecast_bps, max(level + slope * 6.5, 0.0), rel_tol=1e-6, abs_tol=1e-6)
