@@ -65,8 +65,13 @@ def spread(lines: DataFrame) -> DataFrame:
     """
     if lines.isStreaming:
         return lines
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() >= cores:
+    try:
+        cores = lines.sparkSession.sparkContext.defaultParallelism
+        splits = lines.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan's splits.
+        return lines
+    if splits >= cores:
         return lines
     return lines.repartition(cores)
 
