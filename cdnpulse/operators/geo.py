@@ -212,9 +212,10 @@ def ip_area_report_from(ip_hits: DataFrame, areas: DataFrame, n: int = config.TO
 def ip_area_report(
     requests: DataFrame, cidr: DataFrame, n: int = config.TOP_N, broadcast_rows: int = BROADCAST_ROW_LIMIT
 ) -> DataFrame:
-    hits = rankings.ip_hits(requests)
-    labelled = attach_labels(hits, cidr, "ip", broadcast_rows)
-    return ip_area_report_from(hits, area_traffic_from_hits(labelled), n)
+    # Both lists start from the same labelled per-address rows, so their plans
+    # share one shape below the fork and Spark can compute the rows once.
+    labelled = attach_labels(rankings.ip_hits(requests), cidr, "ip", broadcast_rows)
+    return ip_area_report_from(labelled, area_traffic_from_hits(labelled), n)
 
 
 def unmatched_ip_report(

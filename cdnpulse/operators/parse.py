@@ -117,8 +117,11 @@ def requests_from_lines(
     """
     lines = with_ctime(lines, interval)
     m = _matched(lines, ["seq", "ctime", "line"])
+    # Stating the not-null constraint up front leaves the optimizer nothing to
+    # infer and prepend, so every branch keeps exactly this filter.
     valid = (
-        (F.size("_parts") == 9)
+        F.col("_parts").isNotNull()
+        & (F.size("_parts") == 9)
         & F.get("_parts", 7).try_cast("bigint").isNotNull()
         & (F.length(F.get("_parts", 8)) == F.lit(cid_length))
     )
