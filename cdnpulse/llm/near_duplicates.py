@@ -4,15 +4,16 @@ One hash function names the word shingles of a document; the smallest `SKETCH` n
 its sketch. Inverted lists of retained names bring documents together, the sketch of the
 union estimates their similarity, and the full shingle sets confirm each link.
 
-Two documents above the threshold share at least half of their retained names, save for a
-chance below one in a billion, so they also share one of the rarer half. Only that half is
-indexed, which keeps common passages out of the lists.
+Similar documents share most of their retained names, so they also share one of their rarest.
+Only those are indexed, which keeps common passages out of the lists. Small sketches find the
+documents that can have a partner at all; larger ones of these few make the lists to work on.
 
 A list never becomes all its pairs. In each round a few members of every list lead it and
 are compared with those members that no link has yet joined to them; then they leave the
 list. The number of leaders grows fourfold a round, so every pair is either compared or
 already in one component after a few rounds, and a group of many copies costs about one
-comparison for each.
+comparison for each. Only documents that hold a name among their very rarest lead: of two
+similar documents the smaller one does.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 from cdnpulse.llm.common import byte_rows, list_column, mix, stage, table
 
 SKETCH = 64
+FINE_SKETCH = 1024
 # Pairs whose estimate is this far below the threshold are not compared in full: five standard errors.
 MARGIN = 0.25
 
@@ -176,20 +178,21 @@ def near_duplicates(
     sketches = read.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
     sketches = stage(sketches.dropDuplicates(["doc_id"]).select("doc_id", "n_shingles", "names"), "class-sketches")
 
-    lists = _inverted_lists(sketches)
-    wanted = lists.select("doc_id").distinct()
+    wanted = stage(_inverted_lists(sketches, SKETCH, percent).select("doc_id").distinct(), "candidates")
     sets = docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    sets = stage(_sets(sets, width, None).select("doc_id", "names"), "shingle-sets")
-    names = sketches.select("doc_id", "names")
+    sets = stage(_sets(sets, width, None).select("doc_id", "n_shingles", "names"), "shingle-sets")
+    lists = _inverted_lists(sets.withColumn("names", F.slice("names", 1, FINE_SKETCH)), FINE_SKETCH, percent)
+    names, sets = sketches.select("doc_id", "names"), sets.select("doc_id", "names")
 
     roots = stage(wanted.select("doc_id", F.col("doc_id").alias("root")), "components")
     leaders = 1
     while not lists.isEmpty():
         lead = F.max(F.struct("weight", "doc_id", "root", "n_shingles")).alias("lead")
         share = F.pmod(F.xxhash64("doc_id", F.lit(leaders)), F.lit(leaders)).alias("share")
-        led = stage(lists.groupBy("name", share).agg(lead).select("name", "lead"), "leaders")
+        led = stage(lists.where("rarest").groupBy("name", share).agg(lead).select("name", "lead"), "leaders")
         small, large = F.least("n_shingles", "lead.n_shingles"), F.greatest("n_shingles", "lead.n_shingles")
-        pairs = lists.join(led, "name").where((F.col("root") != F.col("lead.root")) & (100 * small >= percent * large))
+        fit = (100 * small >= percent * large) & (F.col("rarest") | (F.col("n_shingles") > F.col("lead.n_shingles")))
+        pairs = lists.join(led, "name").where((F.col("root") != F.col("lead.root")) & fit)
         pairs = pairs.select(F.least("doc_id", "lead.doc_id").alias("a"), F.greatest("doc_id", "lead.doc_id").alias("b"))
         links = stage(_compared(stage(pairs.distinct(), "pairs"), names, sets, percent), "confirmed")
         if not links.isEmpty():
@@ -199,7 +202,7 @@ def near_duplicates(
             merged = merged.toDF("root", "new_root")
             moved = F.coalesce("new_root", "root").alias("root")
             roots = stage(roots.join(merged, "root", "left").select("doc_id", moved), "components")
-            lists = lists.join(merged, "root", "left").select("name", "doc_id", "n_shingles", "weight", moved)
+            lists = lists.join(merged, "root", "left").select("name", "doc_id", "n_shingles", "weight", "rarest", moved)
         lists = lists.join(led.select("name", "lead.doc_id"), ["name", "doc_id"], "left_anti")
         lists = _open_lists(stage(lists, "lists"))
         leaders *= 4
@@ -212,21 +215,33 @@ def near_duplicates(
 
 
 def _open_lists(lists: DataFrame) -> DataFrame:
-    """Those inverted lists whose members are not yet all in one component."""
-    open_names = lists.groupBy("name").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-    return stage(lists.join(open_names.select("name"), "name", "left_semi"), "open-lists")
+    """Those inverted lists that can still lead to a link between two components."""
+    state = lists.groupBy("name").agg(
+        F.min("root").alias("low"), F.max("root").alias("high"), F.max("rarest").alias("rarest")
+    )
+    return stage(lists.join(state.where("low <> high and rarest").select("name"), "name", "left_semi"), "open-lists")
+
 
+def _inverted_lists(sketches: DataFrame, size: int, percent: int) -> DataFrame:
+    """The inverted lists of the rarest names of each sketch, for names that several documents retain.
 
-def _inverted_lists(sketches: DataFrame) -> DataFrame:
-    """The inverted lists of the rarer half of each sketch, for names that several documents retain.
+    Of n shingles, a similar document holds a share t = percent / 100 at least, and the smaller of
+    two similar documents shares 2 t / (1 + t) of its own. So one of the n - t n + 1 rarest names is
+    shared, and for the smaller one this holds among fewer: the rows marked `rarest`. A sketch that
+    is cut off holds a sample of the set; five standard errors are then allowed for.
 
     `weight` is the mean number of documents that retain a document's names. The text that copies
     were made from has the highest among them, so it leads first.
     """
+    t = percent / 100
     rows = sketches.select("doc_id", "n_shingles", F.size("names").alias("kept"), F.explode("names").alias("name"))
     shared = stage(rows.groupBy("name").agg(F.count(F.lit(1)).alias("held")).where("held > 1"), "shared-names")
     own = Window.partitionBy("doc_id")
     alone = F.col("kept") - F.count(F.lit(1)).over(own)  # names that no other document retains come first
+    whole = F.col("n_shingles") <= t * size
+    error = F.when(whole, 0.0).otherwise(5 * F.sqrt(F.col("kept") * t * (1 - t)))
+    common = F.ceil(t * F.col("kept") - error - 1e-6)
+    common_of_smaller = F.when(whole, F.ceil(2 * t / (1 + t) * F.col("kept") - 1e-6)).otherwise(common)
     rows = rows.join(shared, "name").select(
         "name",
         "doc_id",
@@ -234,9 +249,11 @@ def _inverted_lists(sketches: DataFrame) -> DataFrame:
         ((F.sum("held").over(own) + alone) / F.col("kept")).alias("weight"),
         F.col("doc_id").alias("root"),
         (F.row_number().over(own.orderBy("held", "name")) + alone).alias("place"),
-        "kept",
+        (F.col("kept") - common + 1).alias("last"),
+        (F.col("kept") - common_of_smaller + 1).alias("last_of_smaller"),
     )
-    return _open_lists(stage(rows.where("place <= floor(kept / 2) + 1").drop("place", "kept"), "lists"))
+    rows = rows.where("place <= last").withColumn("rarest", F.col("place") <= F.col("last_of_smaller"))
+    return _open_lists(stage(rows.drop("place", "last", "last_of_smaller"), "lists"))
 
 
 def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
