@@ -26,70 +26,25 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cdnpulse.llm.common import byte_rows, list_column, mix, stage, table
+from cdnpulse.llm.words import BASE, word_names
 
 SKETCH = 64
 FINE_SKETCH = 1024
 # Pairs whose estimate is this far below the threshold are not compared in full: five standard errors.
 MARGIN = 0.25
 
-_BASE = 0x9E3779B97F4A7C15
-_PIECE = 1 << 20
-
-
-def _letters() -> np.ndarray:
-    """A random 64-bit value for each byte; A-Z have the values of a-z."""
-    values = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
-    values[65:91] = values[97:123]
-    return values
-
-
-_LETTERS = _letters()
 _BLANK = np.isin(np.arange(256), [32, *range(9, 14)])
 
 
-class _Powers:
-    """Powers of the hash base and their inverses, as far as they were needed."""
-
-    up = np.ones(1, np.uint64)
-    down = np.ones(1, np.uint64)
-
-    @classmethod
-    def reach(cls, n: int) -> None:
-        if len(cls.up) < n:
-            size = 1 << n.bit_length()
-            for name, base in (("up", _BASE), ("down", pow(_BASE, -1, 1 << 64))):
-                steps = np.full(size, base, np.uint64)
-                steps[0] = 1
-                setattr(cls, name, np.multiply.accumulate(steps))
-
-
-def _word_names(text: np.ndarray) -> np.ndarray:
-    """A 64-bit name for each word, in order; long texts are read piece by piece."""
-    names, at = [], 0
-    while at < len(text):
-        end = min(len(text), at + _PIECE)
-        while end < len(text) and not _BLANK[text[end]]:  # a piece ends between words
-            more = np.flatnonzero(_BLANK[text[end : end + _PIECE]])
-            end = end + int(more[0]) if len(more) else min(len(text), end + _PIECE)
-        part = text[at:end]
-        _Powers.reach(len(part) + 1)
-        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_LETTERS[part] * _Powers.up[: len(part)])))
-        edges = np.flatnonzero(np.diff(np.concatenate(([True], _BLANK[part], [True]))))
-        starts, ends = edges[::2], edges[1::2]
-        names.append(mix((sums[ends] - sums[starts]) * _Powers.down[starts] + (ends - starts).astype(np.uint64)))
-        at = end
-    return np.concatenate(names) if names else np.empty(0, np.uint64)
-
-
 def shingle_names(text: np.ndarray, width: int) -> np.ndarray:
     """The distinct shingles of a UTF-8 text as sorted 64-bit names."""
-    words = _word_names(text)
+    words = word_names(text, _BLANK)[0]
     if not len(words):
         return np.empty(0, np.int64)
     width = min(width, len(words))
     names = np.full(len(words) - width + 1, width, np.uint64)
     for i in range(width):
-        names = mix(names * np.uint64(_BASE) + words[i : len(words) - width + 1 + i])
+        names = mix(names * np.uint64(BASE) + words[i : len(words) - width + 1 + i])
     return np.unique(names.view(np.int64))
 
 
@@ -107,7 +62,7 @@ def _sets(docs: DataFrame, width: int, keep: int | None) -> DataFrame:
                         part.column(0),
                         pa.array([len(x) for x in sets], pa.int64()),
                         pa.array([int(mix(x).sum().view(np.int64)) for x in spread], pa.int64()),
-                        pa.array([int(mix(x ^ np.uint64(_BASE)).sum().view(np.int64)) for x in spread], pa.int64()),
+                        pa.array([int(mix(x ^ np.uint64(BASE)).sum().view(np.int64)) for x in spread], pa.int64()),
                         list_column([x[:keep] for x in sets], pa.int64()),
                     ],
                     ["doc_id", "n_shingles", "name_a", "name_b", "names"],
