@@ -213,6 +213,12 @@ def score_documents(docs: DataFrame, model: Model, id_column: str = "doc_id", te
     return rows.mapInArrow(read, f"doc_id {kind}, score double, predicted int, {passages}")
 
 
+def drop_toxic(docs: DataFrame, model: Model, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The rows of `docs` that stay, with all their columns: those that the model doesn't call toxic."""
+    found = score_documents(docs, model, id_column, text_column).where("predicted = 1")
+    return docs.join(found.select(F.col("doc_id").alias(id_column)), id_column, "left_anti")
+
+
 def held_out(doc_id: Column) -> Column:
     """One document in five, by its identifier, is never learned from."""
     return F.crc32(doc_id.cast("string")) % 5 == 0
