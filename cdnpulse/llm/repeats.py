@@ -74,7 +74,7 @@ def _runs(text: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
 
 
 def _read_runs(docs: DataFrame, length: int) -> DataFrame:
-    """anchor, run, doc_id, start and count. A run that its own document holds earlier has no anchor."""
+    """anchor, run, doc_id, start and count of every run."""
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,15 +85,13 @@ def _read_runs(docs: DataFrame, length: int) -> DataFrame:
                     if len(text) < length:
                         continue
                     anchor, run, start, count = _runs(text, length)
-                    again = np.ones(len(run), bool)
-                    again[np.unique(run, return_index=True)[1]] = False
-                    found.append((anchor.view(np.int64), run.view(np.int64), start, count, again))
+                    found.append((anchor.view(np.int64), run.view(np.int64), start, count))
                     rows.append(np.full(len(run), at + i))
                 if found:
-                    anchor, run, start, count, again = (np.concatenate(x) for x in zip(*found, strict=True))
+                    anchor, run, start, count = (np.concatenate(x) for x in zip(*found, strict=True))
                     yield pa.RecordBatch.from_arrays(
                         [
-                            pa.array(anchor, mask=again),
+                            pa.array(anchor),
                             pa.array(run),
                             batch.column(0).take(pa.array(np.concatenate(rows))),
                             pa.array(start.astype(np.int32)),
@@ -161,7 +159,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     Earlier means a smaller doc_id, or the same one and an earlier start; identifiers must be unique.
     """
     runs = _read_runs(docs, length)
-    shared = stage(_repeated(runs.where("anchor is not null"), "repeated-anchors"), "shared-runs")
+    shared = stage(_repeated(runs, "repeated-anchors"), "shared-runs")
     first, later = _later(shared, ["anchor", "run", "count"], "first-runs")
     mixed = first.groupBy("anchor").agg(F.count(F.lit(1)).alias("runs")).where("runs > 1").select("anchor")
     edges = first.join(stage(mixed, "edge-anchors"), "anchor", "left_semi").select("first.*", "count")
@@ -170,8 +168,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     places = stage(places.select("anchor", "doc_id", F.col("x.starts").alias("start"), F.col("x.names").alias("name")), "edge-positions")
     _, single = _later(places, ["anchor", "name"], "first-positions", least=2)
     span = lambda count: F.struct("start", (F.col("start") + count + (length - 1)).alias("end")).alias("span")
-    marks = runs.where("anchor is null").select("doc_id", span(F.col("count")))
-    marks = marks.union(later.select("doc_id", span(F.col("count")))).union(single.select("doc_id", span(F.lit(1))))
+    marks = later.select("doc_id", span(F.col("count"))).union(single.select("doc_id", span(F.lit(1))))
     return stage(marks.groupBy("doc_id").agg(F.collect_list("span").alias("spans")), "repeated-spans")
 
 
