@@ -18,15 +18,15 @@ from cdnpulse.operators import bandwidth as bw
 
 def bandwidth_forecast(
     requests: DataFrame,
-    lookback: int = 288,
+    lookback: int | None = None,
     alpha: float = 0.2,
     horizon: int = 12,
     interval: int = config.WINDOW_SECONDS,
 ) -> DataFrame:
     """Next-hour edge bandwidth per customer, as of the last window in the data.
 
-    Over the last `lookback` windows (a window without edge traffic counts as
-    zero), the level is an exponentially weighted mean of the five-minute
+    Over the last `lookback` windows, by default all since the data begins (a
+    window without edge traffic counts as zero), the level is an exponentially weighted mean of the five-minute
     rates (weight alpha on the newest) and the trend is the least-squares
     slope per window. The forecast for k windows ahead is level + k * trend;
     `forecast_bps` is the mean over the next `horizon` windows and
@@ -35,13 +35,15 @@ def bandwidth_forecast(
     rates = bw.edge_traffic(requests).select(
         "ctime", "cid", (F.col("edge_bytes") * F.lit(8.0) / F.lit(interval)).alias("bps")
     )
-    last = rates.agg(F.max("ctime")).collect()[0][0]
+    begin, last = rates.agg(F.min("ctime"), F.max("ctime")).collect()[0]
     if last is None:
         return requests.sparkSession.createDataFrame(
             [],
             "cid string, as_of bigint, active_windows bigint, level_bps double, trend_bps_per_window double, "
             "forecast_bps double, forecast_peak_bps double",
         )
+    if lookback is None:
+        lookback = (last - begin) // interval + 1
     first = last - (lookback - 1) * interval
     t = ((F.col("ctime") - F.lit(first)) / F.lit(interval)).cast("double")
     weight = F.lit(alpha) * F.pow(F.lit(1.0 - alpha), F.lit(float(lookback - 1)) - t)
@@ -77,14 +79,15 @@ def bandwidth_forecast(
 def traffic_anomaly_windows(
     requests: DataFrame,
     threshold: float = 3.0,
-    min_windows: int = 12,
+    pooled_windows: float = 3.0,
 ) -> DataFrame:
     """Customer windows whose traffic or error rate departs from the customer's norm.
 
-    Per customer, the norm is the mean and standard deviation, over its
+    Per customer, the norm is the mean and standard deviation, over its other
     windows, of log(1 + bytes) and of the error share (4xx/5xx responses per
     request). A window is flagged when either z-score reaches `threshold`
-    in size (traffic up or down, errors up), given at least `min_windows` windows.
+    in size (traffic up or down, errors up). The usual spread among customers counts
+    like `pooled_windows` further windows. A customer's only window is never flagged.
     """
     per_window = requests.groupBy("ctime", "cid").agg(
         F.sum("bytes").cast("bigint").alias("bytes"),
@@ -94,21 +97,33 @@ def traffic_anomaly_windows(
     feats = per_window.withColumn("log_bytes", F.log1p(F.col("bytes").cast("double"))).withColumn(
         "error_share", F.col("errors") / F.col("requests")
     )
+    # Each window is judged against its customer's other windows, so a short history still has a norm.
     norms = feats.groupBy("cid").agg(
         F.count(F.lit(1)).alias("windows"),
-        F.avg("log_bytes").alias("mu_b"),
-        F.stddev_pop("log_bytes").alias("sd_b"),
-        F.avg("error_share").alias("mu_e"),
-        F.stddev_pop("error_share").alias("sd_e"),
+        *[F.sum(c).alias(f"sum_{c}") for c in ("log_bytes", "error_share")],
+        *[F.sum(F.pow(c, 2)).alias(f"squares_{c}") for c in ("log_bytes", "error_share")],
+        *[F.stddev_pop(c).alias(f"sd_{c}") for c in ("log_bytes", "error_share")],
     )
-    scored = feats.join(norms.where(F.col("windows") >= F.lit(min_windows)), "cid").select(
+    usual = norms.where("windows > 1").agg(
+        *[F.percentile_approx(f"sd_{c}", 0.5).alias(c) for c in ("log_bytes", "error_share")]
+    ).first()
+    others = F.col("windows") - F.lit(1)
+
+    def z_score(c: str):
+        mean = (F.col(f"sum_{c}") - F.col(c)) / others
+        squares = F.greatest(F.col(f"squares_{c}") - F.pow(c, 2) - others * F.pow(mean, 2), F.lit(0.0))
+        spread = F.sqrt((squares + F.lit(pooled_windows * (usual[c] or 0.0) ** 2)) / (others + F.lit(pooled_windows)))
+        away = F.when(F.abs(F.col(c) - mean) > 1e-9, F.col(c) - mean).otherwise(F.lit(0.0))
+        return F.when(others > 0, away / F.greatest(spread, F.lit(1e-3))).otherwise(F.lit(0.0))
+
+    scored = feats.join(norms, "cid").select(
         "ctime",
         "cid",
         "bytes",
         "requests",
         "errors",
-        F.when(F.col("sd_b") > 0, (F.col("log_bytes") - F.col("mu_b")) / F.col("sd_b")).otherwise(F.lit(0.0)).alias("z_bytes"),
-        F.when(F.col("sd_e") > 0, (F.col("error_share") - F.col("mu_e")) / F.col("sd_e")).otherwise(F.lit(0.0)).alias("z_errors"),
+        z_score("log_bytes").alias("z_bytes"),
+        z_score("error_share").alias("z_errors"),
     )
     traffic = F.abs(F.col("z_bytes")) >= F.lit(threshold)
     errors = F.col("z_errors") >= F.lit(threshold)

@@ -26,9 +26,6 @@ from cdnpulse.operators import bandwidth as bw
 from cdnpulse.operators import rankings
 from cdnpulse.operators.parse import REQUESTS_CTE
 
-# Rows of the block-cut dimension that may be broadcast (about 100 bytes each).
-BROADCAST_ROW_LIMIT = 2_000_000
-
 _CIDR_LINE = r"(?s)^(\d+)\.(\d+)\.(\d+)\.(\d+)/(\d+),(.*)$"
 
 
@@ -129,20 +126,14 @@ def geo_ranges(cidr: DataFrame) -> DataFrame:
     )
 
 
-def _maybe_broadcast(ranges: DataFrame, limit: int) -> DataFrame:
-    rows = ranges.count()
-    return F.broadcast(ranges) if rows <= limit else ranges
-
-
 def attach_labels(
     df: DataFrame,
     cidr: DataFrame,
     ip_col: str = "ip",
-    broadcast_rows: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Left-joins `label` of the covering prefix to each row (null when none or
     when an octet exceeds 255). Row count is unchanged."""
-    ranges = _maybe_broadcast(geo_ranges(cidr), broadcast_rows)
+    ranges = geo_ranges(cidr)
     num = df.withColumn("_ipnum", C.ipv4_number(ip_col)).withColumn("_block", F.shiftright("_ipnum", 16))
     joined = num.join(
         ranges,
@@ -152,15 +143,15 @@ def attach_labels(
     return joined.select(*df.columns, F.col("label"))
 
 
-def geo_join(requests: DataFrame, cidr: DataFrame, broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def geo_join(requests: DataFrame, cidr: DataFrame) -> DataFrame:
     """Each request with the label of the prefix covering its client address, or null."""
     cols = requests.select("seq", "ctime", "cid", "ip", "bytes")
-    return attach_labels(cols, cidr, "ip", broadcast_rows)
+    return attach_labels(cols, cidr, "ip")
 
 
-def labelled_ip_hits(requests: DataFrame, cidr: DataFrame, broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def labelled_ip_hits(requests: DataFrame, cidr: DataFrame) -> DataFrame:
     """Hits and bytes per (ctime, cid, ip) with the address's label."""
-    return attach_labels(rankings.ip_hits(requests), cidr, "ip", broadcast_rows)
+    return attach_labels(rankings.ip_hits(requests), cidr, "ip")
 
 
 def area_traffic_from_hits(
@@ -180,10 +171,9 @@ def area_traffic(
     cidr: DataFrame,
     home: str = config.HOME_COUNTRY,
     other: str = config.OTHER_AREA,
-    broadcast_rows: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Bytes per home-country label per (ctime, cid); foreign and unknown fold into one area."""
-    areas = area_traffic_from_hits(labelled_ip_hits(requests, cidr, broadcast_rows), home, other)
+    areas = area_traffic_from_hits(labelled_ip_hits(requests, cidr), home, other)
     return areas.select("ctime", "cid", "area", "bytes")
 
 
@@ -210,20 +200,20 @@ def ip_area_report_from(ip_hits: DataFrame, areas: DataFrame, n: int = config.TO
 
 
 def ip_area_report(
-    requests: DataFrame, cidr: DataFrame, n: int = config.TOP_N, broadcast_rows: int = BROADCAST_ROW_LIMIT
+    requests: DataFrame, cidr: DataFrame, n: int = config.TOP_N
 ) -> DataFrame:
     # Both lists start from the same labelled per-address rows, so their plans
     # share one shape below the fork and Spark can compute the rows once.
-    labelled = attach_labels(rankings.ip_hits(requests), cidr, "ip", broadcast_rows)
+    labelled = attach_labels(rankings.ip_hits(requests), cidr, "ip")
     return ip_area_report_from(labelled, area_traffic_from_hits(labelled), n)
 
 
 def unmatched_ip_report(
-    requests: DataFrame, cidr: DataFrame, broadcast_rows: int = BROADCAST_ROW_LIMIT
+    requests: DataFrame, cidr: DataFrame
 ) -> DataFrame:
     """Per (ctime, cid): requests, bytes and distinct addresses with no location, and
     their share of the customer's requests in the window."""
-    lab = labelled_ip_hits(requests, cidr, broadcast_rows)
+    lab = labelled_ip_hits(requests, cidr)
     miss = F.col("label").isNull()
     agg = lab.groupBy("ctime", "cid").agg(
         F.sum(F.when(miss, F.col("hits")).otherwise(F.lit(0))).cast("bigint").alias("requests"),
@@ -245,9 +235,9 @@ def _home(labelled: DataFrame) -> DataFrame:
     return labelled.where(C.label_country("label") == F.lit(config.HOME_COUNTRY))
 
 
-def province_traffic(requests: DataFrame, cidr: DataFrame, broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def province_traffic(requests: DataFrame, cidr: DataFrame) -> DataFrame:
     """Platform bytes and requests per home-country province (second label field) per window."""
-    lab = _home(labelled_ip_hits(requests, cidr, broadcast_rows))
+    lab = _home(labelled_ip_hits(requests, cidr))
     return (
         lab.select("ctime", C.label_field("label", 1).alias("province"), "bytes", "hits")
         .groupBy("ctime", "province")
@@ -256,10 +246,10 @@ def province_traffic(requests: DataFrame, cidr: DataFrame, broadcast_rows: int =
 
 
 def isp_traffic_share(
-    requests: DataFrame, cidr: DataFrame, tz: str = "UTC", broadcast_rows: int = BROADCAST_ROW_LIMIT
+    requests: DataFrame, cidr: DataFrame, tz: str = "UTC"
 ) -> DataFrame:
     """Monthly home-country bytes per ISP (label text after its third comma) and share."""
-    lab = _home(labelled_ip_hits(requests, cidr, broadcast_rows))
+    lab = _home(labelled_ip_hits(requests, cidr))
     isp = F.regexp_extract("label", r"(?s)^[^,]*,[^,]*,[^,]*,(.*)$", 1)
     per_isp = (
         lab.select(C.month_label("ctime", tz).alias("month"), isp.alias("isp"), "bytes")

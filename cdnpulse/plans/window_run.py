@@ -168,10 +168,12 @@ def run_windows(
     else:
         visible = staged_input(lines, staged_windows, interval)
         listed = staged_windows.select("ctime")
-        previously_staged = visible.join(listed, "ctime", "left_semi")
         line_sinks.compact_window_logs(lines, staged_windows, layout.stage, interval)
         windows = [r[0] for r in lines.select("ctime").distinct().collect()]
         ours = line_sinks.read_staged_sets(spark, layout.stage).where(F.col("ctime").isin(windows))
+        # A rerun stages a listed window anew: its lines then come from that set alone.
+        own = ours.select("ctime").distinct()
+        previously_staged = visible.join(listed, "ctime", "left_semi").join(own, "ctime", "left_anti")
         cols = ["seq", "line", "file_path", "landed_at", "arrival", "ctime"]
         input_lines = previously_staged.select(*cols).unionByName(ours.select(*cols))
     return produce_window_outputs(input_lines, cidr, layout, windows, replace, interval, n, tz)

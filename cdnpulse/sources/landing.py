@@ -56,24 +56,13 @@ def landing_lines(table: DataFrame, start: int | None = None, end: int | None =
 
 
 def spread(lines: DataFrame) -> DataFrame:
-    """Spreads lines over all cores when the scan yields fewer splits than cores.
+    """Deals lines over as many tasks as the setting `spark.cdnpulse.parseTasks` says; off by default.
 
-    Parsing is CPU-bound (one regex pass per line), so a landing table stored
-    as one large row group would otherwise parse in one task. A landing area
-    of many files already has many splits and is left as it is, so at scale
-    this adds no shuffle.
+    Parsing is bound by the processor, so a landing table stored as one large row group is
+    worth a shuffle before it. A landing area of many files has enough splits by itself.
     """
-    if lines.isStreaming:
-        return lines
-    try:
-        cores = lines.sparkSession.sparkContext.defaultParallelism
-        splits = lines.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the scan's splits.
-        return lines
-    if splits >= cores:
-        return lines
-    return lines.repartition(cores)
+    tasks = lines.sparkSession.conf.get("spark.cdnpulse.parseTasks", None)
+    return lines.repartition(int(tasks)) if tasks and not lines.isStreaming else lines
 
 
 def read_landing_table(spark: SparkSession, path: str) -> DataFrame:

@@ -115,6 +115,16 @@ def test_anomalies_flag_a_spike(spark):
     assert [(r.ctime, r.reason) for r in flagged] == [(base + 6000, "traffic_spike")]
 
 
+def test_a_short_history_is_judged_too(spark):
+    # Made-up traffic: steady customers, and one with three windows.
+    line = 't1 t2 1.2.3.4 GET "http://h.example/x"/1.1 - "a" "b" "c" HIT:T/nodec001 {} {} 9 {}'
+    rows = [(k, "p.log", 1711929600 + 300 * k, None, line.format(200, 100 + k % 3, c * 22)) for k in range(30) for c in "ab"]
+    rows += [(k, "p.log", 1711929600 + 300 * k, None, line.format(200, 10**7 if k == 2 else 100, "c" * 22)) for k in range(3)]
+    df = spark.createDataFrame(rows, "seq bigint, file_path string, arrival bigint, landed_at timestamp_ntz, line string")
+    flagged = forecast.traffic_anomaly_windows(parse.requests_from_lines(df)).collect()
+    assert [(r.cid, r.reason) for r in flagged] == [("c" * 22, "traffic_spike")]
+
+
 def test_reconciliation_agrees_with_request_totals(spark, sf_dir, duck):
     want = dict(exact(duck, "SELECT ctime, SUM(bytes)::BIGINT FROM requests GROUP BY ctime"))
     rows = analytics.report_reconciliation(spark, sf_dir).collect()
@@ -130,8 +140,8 @@ def test_forecast_on_real_data_matches_direct_computation(spark, sf_dir, duck):
         duck, "SELECT cid, ctime, SUM(bytes)::BIGINT FROM requests WHERE node_role <> 'm' GROUP BY cid, ctime"
     )
     last = max(c for _, c, _ in rows)
-    lookback, alpha = 288, 0.2
-    first = last - (lookback - 1) * 300
+    first, alpha = min(c for _, c, _ in rows), 0.2
+    lookback = (last - first) // 300 + 1
     series = {}
     for cid, ctime, b in rows:
         if ctime >= first:
