@@ -7,9 +7,9 @@ a nested loop; here each prefix is cut into the /16 blocks it touches and the
 join is an equi-join on the block with the range as a residual condition. That
 adds at most 65,536 rows to the dimension and never duplicates a request.
 
-The dimension side is broadcast only after its row count is checked against a
-limit; beyond it the join falls back to a shuffle join on the block, where
-adaptive execution splits skewed blocks (hot client addresses).
+Spark chooses the join by the measured size of the dimension: a broadcast when it
+is small, else a shuffle join on the block, where adaptive execution splits skewed
+blocks (hot client addresses).
 
 The location of a request depends only on its address, so reports aggregate
 requests per (ctime, cid, ip) first and look up each distinct address once.
