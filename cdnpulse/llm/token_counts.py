@@ -34,7 +34,10 @@ def _encode(texts: DataFrame, tokenizer: str) -> DataFrame:
         model.no_truncation()
         model.no_padding()
         for batch in batches:
-            counts = [len(model.encode(x.as_py(), add_special_tokens=False)) for x in batch.column(1)]
+            counts = []
+            for at in range(0, len(batch), 16):  # few at once, as the library's results are large
+                texts = batch.column(1).slice(at, 16).to_pylist()
+                counts += map(len, model.encode_batch_fast(texts, add_special_tokens=False))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int64())], ["digest", "n_tokens"])
 
     return texts.select("digest", "text").mapInArrow(read, "digest binary, n_tokens long")
