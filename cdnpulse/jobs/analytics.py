@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cdnpulse.jobs.tables import DATA_BEGIN, DATA_END, cidr, landing, requests, table
+from cdnpulse.jobs.tables import DATA_BEGIN, DATA_END, cidr, landing, requests, stored_requests, table
 from cdnpulse.functions.columns import month_label
 from cdnpulse.operators import billing, forecast, geo, quality, rankings, routing, sizes, sketches
 from cdnpulse.operators.parse import requests_from_lines
@@ -114,7 +114,7 @@ def area_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ip_area_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The IP and area report: top addresses and bytes per area as JSON, plus 'all'."""
-    return geo.ip_area_report(requests(spark, data_dir), cidr(spark, data_dir))
+    return geo.ip_area_report(stored_requests(spark, data_dir), cidr(spark, data_dir))
 
 
 def unmatched_ip_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,7 +183,7 @@ def duplicate_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per window, whether requests, bandwidth, URL and area totals agree."""
-    return quality.reconcile_requests(requests(spark, data_dir), cidr(spark, data_dir))
+    return quality.reconcile_requests(stored_requests(spark, data_dir), cidr(spark, data_dir))
 
 
 # Billing

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cdnpulse import config
 from cdnpulse.functions import columns as C
-from cdnpulse.jobs.tables import DATA_BEGIN, DATA_END, cidr, landing, requests, table
+from cdnpulse.jobs.tables import DATA_BEGIN, DATA_END, cidr, landing, requests, stored_requests, table
 from cdnpulse.operators import bandwidth
 from cdnpulse.operators import bandwidth as bw
 from cdnpulse.operators import geo, parse, rankings, routing, sizes
@@ -56,7 +56,7 @@ def filearea_monthly_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def areatopip_monthly_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upserts the IP and area report into a new monthly table."""
     path = work_dir(spark, "areatopip-upsert")
-    report = geo.ip_area_report(requests(spark, data_dir), cidr(spark, data_dir))
+    report = geo.ip_area_report(stored_requests(spark, data_dir), cidr(spark, data_dir))
     return report_sinks.upsert_monthly_report(report, path, "areatopip")
 
 

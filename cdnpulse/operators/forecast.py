@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cdnpulse import config
 from cdnpulse.functions import columns as C
 from cdnpulse.operators import bandwidth as bw
+from cdnpulse.session import work_dir
 
 
 def bandwidth_forecast(
@@ -80,6 +81,7 @@ def traffic_anomaly_windows(
     requests: DataFrame,
     threshold: float = 3.0,
     pooled_windows: float = 3.0,
+    interval: int = config.WINDOW_SECONDS,
 ) -> DataFrame:
     """Customer windows whose traffic or error rate departs from the customer's norm.
 
@@ -88,14 +90,23 @@ def traffic_anomaly_windows(
     request). A window is flagged when either z-score reaches `threshold`
     in size (traffic up or down, errors up). The usual spread among customers counts
     like `pooled_windows` further windows. A customer's only window is never flagged.
+    Windows without requests between a customer's first and last one count as zero traffic,
+    so an outage is flagged once requests return.
     """
     per_window = requests.groupBy("ctime", "cid").agg(
         F.sum("bytes").cast("bigint").alias("bytes"),
         F.count(F.lit(1)).alias("requests"),
         F.sum(F.when(C.is_error(), F.lit(1)).otherwise(F.lit(0))).cast("bigint").alias("errors"),
     )
+    # The window rows are used three times below; written once, they are parsed from the logs once.
+    path = work_dir(requests.sparkSession, "customer-windows")
+    per_window.write.parquet(path)
+    per_window = requests.sparkSession.read.schema(per_window.schema).parquet(path)
+    span = F.sequence(F.min("ctime"), F.max("ctime"), F.lit(interval).cast("bigint"))
+    windows = per_window.groupBy("cid").agg(span.alias("span")).select(F.explode("span").alias("ctime"), "cid")
+    per_window = windows.join(per_window, ["ctime", "cid"], "left").na.fill(0, ["bytes", "requests", "errors"])
     feats = per_window.withColumn("log_bytes", F.log1p(F.col("bytes").cast("double"))).withColumn(
-        "error_share", F.col("errors") / F.col("requests")
+        "error_share", F.col("errors") / F.greatest("requests", F.lit(1))
     )
     # Each window is judged against its customer's other windows, so a short history still has a norm.
     norms = feats.groupBy("cid").agg(

@@ -1,13 +1,7 @@
 """Bounded-memory estimates: distinct counts, heavy hitters and size quantiles.
 
-Distinct counts are exact: a first aggregation on (group, value) spreads the
-distinct values over tasks by hash and spills when needed, and a second one
-counts them, so no task ever holds a whole set and the answer has no error.
-(HyperLogLog++ was measured to undercount tiny groups by one value when two
-values share a register, which breaks a 5% bound on a group of seven.)
-`distinct_count_sketch` keeps the fixed-size sketch for callers that want to
-ship less data. Quantiles use the Greenwald-Khanna sketch (`percentile_approx`),
-whose fixed-size state merges across tasks.
+Each estimate is a sketch of fixed size per group. Tasks merge their sketches, so neither
+the shuffle nor any task's memory grows with the number of distinct values.
 """
 
 from __future__ import annotations
@@ -17,25 +11,18 @@ from pyspark.sql import functions as F
 
 from cdnpulse.functions import columns as C
 
-# Relative standard deviation of the distinct-count sketch (16,384 registers).
-DISTINCT_RSD = 0.01
+# HyperLogLog registers as a power of two: a standard error of 0.8 %, and exact for small groups.
+DISTINCT_REGISTERS = 14
+# Values that a heavy-hitter sketch tracks: counts are off by about 0.01 % of the group at most.
+TRACKED = 20_000
 # Rank accuracy of the quantile sketch: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
 
 def distinct_count(df: DataFrame, group, value: str, out: str) -> DataFrame:
-    """Requests and distinct `value`s per group, by two partial aggregations."""
-    per_value = df.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_n"))
-    return per_value.groupBy(*group).agg(
-        F.sum("_n").cast("bigint").alias("requests"), F.count(F.lit(1)).cast("double").alias(out)
-    )
-
-
-def distinct_count_sketch(df: DataFrame, group, value: str, out: str, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Requests and a HyperLogLog++ estimate of distinct `value`s per group."""
-    return df.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("requests"), F.approx_count_distinct(value, rsd).cast("double").alias(out)
-    )
+    """Requests and the estimated number of distinct `value`s per group."""
+    distinct = F.hll_sketch_estimate(F.hll_sketch_agg(value, DISTINCT_REGISTERS))
+    return df.groupBy(*group).agg(F.count(F.lit(1)).alias("requests"), distinct.cast("double").alias(out))
 
 
 def approx_distinct_ips(requests: DataFrame) -> DataFrame:
@@ -50,22 +37,20 @@ def approx_distinct_objects(requests: DataFrame, tz: str = "UTC") -> DataFrame:
 
 
 def approx_heavy_urls(requests: DataFrame, share: float = 0.01) -> DataFrame:
-    """URLs holding at least `share` of their customer's requests in a window.
+    """URLs holding at least `share` of their customer's requests in a window, in one pass.
 
-    Counts are exact: a partial hash aggregation per (ctime, cid, url_key)
-    (spilling when needed) and a per-(ctime, cid) total joined back, so the
-    answer has no false positives or misses and `hits_est` is the true count.
+    The cut is 5 % below the share, so that a URL at the share is never missed by the
+    sketch's error. More than 1 / cut URLs cannot reach it, which bounds the list asked for.
     """
-    counts = (
-        requests.select("ctime", "cid", C.url_key().alias("url_key"))
-        .groupBy("ctime", "cid", "url_key")
-        .agg(F.count(F.lit(1)).alias("hits"))
-    )
-    totals = counts.groupBy("ctime", "cid").agg(F.sum("hits").alias("total"))
+    cut = 0.95 * share
+    top = F.expr(f"approx_top_k(url_key, {int(1 / cut) + 15}, {TRACKED})")
     return (
-        counts.join(totals, ["ctime", "cid"])
-        .where(F.col("hits") >= F.col("total") * F.lit(share))
-        .select("ctime", "cid", "url_key", F.col("hits").cast("double").alias("hits_est"))
+        requests.select("ctime", "cid", C.url_key().alias("url_key"))
+        .groupBy("ctime", "cid")
+        .agg(F.count(F.lit(1)).alias("total"), top.alias("top"))
+        .select("ctime", "cid", "total", F.explode("top").alias("url"))
+        .where(F.col("url.count") >= F.col("total") * F.lit(cut))
+        .select("ctime", "cid", F.col("url.item").alias("url_key"), F.col("url.count").cast("double").alias("hits_est"))
     )
 
 

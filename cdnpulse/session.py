@@ -45,11 +45,14 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; only when none is set (local runs and
-    tests), a fresh temporary folder is set as the checkpoint folder."""
+    """The session's checkpoint folder. A local run that has none gets a fresh temporary
+    folder; on a cluster, where machines don't share such a folder, this is an error."""
     d = checkpoint_dir(spark)
     if d:
         return d.rstrip("/")
+    master = spark.sparkContext.master
+    if not master.startswith("local") or master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
     d = tempfile.mkdtemp(prefix="cdnpulse-")
     spark.sparkContext.setCheckpointDir(d)
     return d

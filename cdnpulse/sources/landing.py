@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -101,11 +101,33 @@ def _existing(spark: SparkSession, globs: list[str]) -> list[str]:
     return found
 
 
+def _in_input_order(lines: DataFrame) -> DataFrame:
+    """Adds `seq`, the place of each line in the whole input.
+
+    Spark reads large files first, so row ids alone don't follow the input. They do inside a
+    file split, which one task reads in one go. A first read counts the lines of each split, and
+    the counts of all earlier minutes and splits give the number that a split starts from.
+    """
+    split, before = ["abs_path", "block"], (Window.unboundedPreceding, -1)
+
+    def earlier(window):
+        return F.coalesce(F.sum("lines").over(window.rowsBetween(*before)), F.lit(0))
+
+    splits = lines.groupBy("arrival", *split).agg(F.count(F.lit(1)).alias("lines"), F.min("row").alias("first"))
+    # One row for each minute of the range, whatever the traffic.
+    minutes = splits.groupBy("arrival").agg(F.sum("lines").alias("lines"))
+    minutes = minutes.select("arrival", earlier(Window.orderBy("arrival")).alias("minute_start"))
+    start = earlier(Window.partitionBy("arrival").orderBy(*split)) - F.col("first")
+    starts = splits.select("arrival", *split, start.alias("start")).join(minutes, "arrival")
+    starts = starts.select(*split, (F.col("start") + F.col("minute_start")).alias("start"))
+    return lines.join(starts, split).withColumn("seq", F.col("start") + F.col("row"))
+
+
 def read_landing_files(spark: SparkSession, root: str, start: int, end: int) -> DataFrame:
     """Reads the `*.log` files of every minute folder in [start, end).
 
-    A missing minute folder contributes nothing. `seq` follows the input order
-    (file splits are read in offset order), `arrival` is the folder's minute and
+    A missing minute folder contributes nothing. `seq` numbers the lines from 0 in input
+    order: by minute, path and place in the file. `arrival` is the folder's minute and
     `landed_at` the file's modification time (UTC wall clock).
     """
     root = root.rstrip("/")
@@ -120,16 +142,19 @@ def read_landing_files(spark: SparkSession, root: str, start: int, end: int) ->
             F.col("value").alias("line"),
             F.col("_metadata.file_path").alias("abs_path"),
             F.col("_metadata.file_modification_time").alias("mtime"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("row"),
         )
     )
     rel = F.regexp_extract("abs_path", r"(\d{4}_\d{2}_\d{2}/\d{2}/\d{2}/[^/]+)$", 1)
     folder = F.regexp_extract(rel, r"^(\d{4}_\d{2}_\d{2}/\d{2}/\d{2})/", 1)
     # unix_timestamp of a TIMESTAMP_NTZ reads it as UTC, whatever the session zone.
     arrival = F.unix_timestamp(F.to_timestamp_ntz(folder, F.lit("yyyy_MM_dd/HH/mm")))
+    raw = _in_input_order(raw.withColumn("arrival", arrival.cast("bigint")))
     return raw.select(
-        F.monotonically_increasing_id().alias("seq"),
+        "seq",
         rel.alias("file_path"),
-        arrival.cast("bigint").alias("arrival"),
+        "arrival",
         utc_ntz(F.unix_micros("mtime") / F.lit(1_000_000)).alias("landed_at"),
         F.col("line"),
     )

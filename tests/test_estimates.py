@@ -115,6 +115,15 @@ def test_anomalies_flag_a_spike(spark):
     assert [(r.ctime, r.reason) for r in flagged] == [(base + 6000, "traffic_spike")]
 
 
+def test_anomalies_flag_an_outage(spark):
+    # Made-up traffic: steady windows, one of them without any request.
+    line = 't1 t2 1.2.3.4 GET "http://h.example/x"/1.1 - "a" "b" "c" HIT:T/nodec001 200 100 9 ' + "d" * 22
+    rows = [(k, "p.log", 1711929600 + 300 * k, None, line) for k in range(20) if k != 12]
+    df = spark.createDataFrame(rows, "seq bigint, file_path string, arrival bigint, landed_at timestamp_ntz, line string")
+    flagged = forecast.traffic_anomaly_windows(parse.requests_from_lines(df)).collect()
+    assert [(r.ctime, r.requests, r.reason) for r in flagged] == [(1711929600 + 3600, 0, "traffic_drop")]
+
+
 def test_a_short_history_is_judged_too(spark):
     # Made-up traffic: steady customers, and one with three windows.
     line = 't1 t2 1.2.3.4 GET "http://h.example/x"/1.1 - "a" "b" "c" HIT:T/nodec001 {} {} 9 {}'

@@ -126,3 +126,37 @@ def test_quarantine_rerun_has_no_duplicates(spark):
     back = line_sinks.quarantine_bad_lines(lines, path)
     assert sorted((r.seq, r.reason) for r in back.collect()) == [(1, "empty"), (2, "no_match")]
     assert back.where(F.col("ctime") == 1711929600).count() == 2
+
+
+def test_quarantine_rerun_drops_lines_that_are_no_longer_bad(spark):
+    path = fresh("quarantine")
+    t = datetime.datetime(2024, 4, 1, 0, 1)
+    good = f't1 t2 1.2.3.4 GET "http://h.example/x?q"/1.1 - "a" "b" "c" HIT:KESTREL/nodec001 200 10 9 {A}'
+    line_sinks.quarantine_bad_lines(landing_rows(spark, [(1, "p.log", 1711929600, t, "junk")]), path)
+    assert line_sinks.quarantine_bad_lines(landing_rows(spark, [(1, "p.log", 1711929600, t, good)]), path).count() == 0
+
+
+def test_text_outputs_keep_carriage_returns(spark):
+    path = fresh("text")
+    text_sinks.write_window_text(spark.createDataFrame([("w1", "a\rb")], "window string, value string"), path)
+    assert [r.value for r in text_sinks.read_text_table(spark, path).collect()] == ["a\rb"]
+
+
+def test_text_lines_are_numbered_in_input_order(spark):
+    # Spark reads the larger file first, and cuts it into several splits here.
+    root = fresh("landing")
+    wanted = []
+    for minute, name, n in (("00", "b", 3), ("00", "a", 2), ("01", "a", 4000)):
+        folder = os.path.join(root, "2024_04_01", "00", minute)
+        os.makedirs(folder, exist_ok=True)
+        rows = [f"{minute} {name} {i}" for i in range(n)]
+        with open(os.path.join(folder, f"{name}.log"), "w") as f:
+            f.write("\n".join(rows) + "\n")
+        wanted.append((minute, name, rows))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        rows = read_landing_files(spark, root, 1711929600, 1711929900).orderBy("seq").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert [r.line for r in rows] == [x for *_, lines in sorted(wanted) for x in lines]
+    assert [r.seq for r in rows] == list(range(4005))
