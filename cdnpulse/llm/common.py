@@ -27,21 +27,30 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def byte_rows(column: pa.Array) -> Iterator[np.ndarray]:
-    """The UTF-8 bytes of each text of an Arrow column, as views without a copy."""
+def joined_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all texts of an Arrow column in one array, and where each text starts (and the last ends)."""
     column = column.cast(pa.large_binary())
     _, offsets, data = column.buffers()
     ends = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
     data = np.frombuffer(data, np.uint8) if data is not None else np.empty(0, np.uint8)
+    return data[ends[0] : ends[-1]], ends - ends[0]
+
+
+def byte_rows(column: pa.Array) -> Iterator[np.ndarray]:
+    """The UTF-8 bytes of each text of an Arrow column, as views without a copy."""
+    data, ends = joined_bytes(column)
     for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True):
         yield data[a:b]
 
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly (the splitmix64 finaliser)."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
+    x = x ^ (x >> np.uint64(30))
+    x *= np.uint64(0xBF58476D1CE4E5B9)
+    x ^= x >> np.uint64(27)
+    x *= np.uint64(0x94D049BB133111EB)
+    x ^= x >> np.uint64(31)
+    return x
 
 
 def list_column(rows: list[np.ndarray], kind: pa.DataType) -> pa.Array:

@@ -14,93 +14,112 @@ repeated passages, do longer anchors and then single positions decide.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdnpulse.llm.common import byte_rows, mix, stage, table
+from cdnpulse.llm.common import byte_rows, joined_bytes, mix, stage, table
 from cdnpulse.llm.words import BASE
 
-LENGTH = 100  # bytes; a multiple of 10
-_PART = 1 << 22  # bytes of a text that are read at once
-
-_BYTES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))
-
-
-def _pair(names: np.ndarray, step: int) -> np.ndarray:
-    """Names of strings that consist of one string and another that starts `step` later."""
-    return names[:-step] * np.uint64(BASE + 2 * step) + names[step:]
-
-
-def string_names(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """A name for every string of two fifths of `length`, and for every one of `length` bytes."""
-    part, size = length * 2 // 5, 1
-    names = _BYTES[text]
-    while 2 * size <= part:
-        names, size = _pair(names, size), 2 * size
-    if size < part:
-        names = _pair(names, part - size)
-    short, step = mix(names), length * 3 // 10
-    return short, mix(_pair(_pair(short, step), step))
-
-
-def _anchors(names: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The runs of positions that share an anchor: the anchor's position, first position, number of positions.
-
-    The anchor of a position is the smallest of the next `width` names, the leftmost of equal ones.
+LENGTH = 100  # bytes; a multiple of 10, 20 at least
+_BLOCK = 1 << 14  # positions that are worked on at once: their names fit into a processor's cache
+_ROWS = 500  # texts that are read as one array
+_NONE = np.uint32(2**32 - 1)
+
+
+def _names(text: np.ndarray, size: int) -> np.ndarray:
+    """A name for every string of `size` bytes, 8 at least, by pairing the names of shorter ones."""
+    names = np.ndarray(len(text) - 7, np.uint64, text, strides=(1,)) * np.uint64(BASE)
+    names ^= names >> np.uint64(32)
+    names *= np.uint64(BASE)
+    names ^= names >> np.uint64(29)
+    have = 8
+    while have < size:
+        step = min(have, size - have)
+        longer = names[:-step] * np.uint64(BASE + 2 * step)
+        longer += names[step:]
+        names, have = longer, have + step
+    return names
+
+
+def _whole(names: np.ndarray, places: np.ndarray, size: int, length: int) -> np.ndarray:
+    """Names of the strings of `length` bytes at some places, from the names of all strings of `size` bytes."""
+    whole = np.zeros(len(places), np.uint64)
+    for offset in np.linspace(0, length - size, -(-length // size)).astype(int):
+        whole = mix(whole * np.uint64(BASE) + names[places + offset])
+    return whole
+
+
+def _anchors(names: np.ndarray, width: int) -> np.ndarray:
+    """For each position the place of the smallest of the next `width` names, the leftmost of equal ones."""
+    places = np.uint32(2 * _BLOCK - 1)
+    least = (mix(names) >> np.uint64(32)).astype(np.uint32)
+    least &= ~places
+    least |= np.arange(len(names), dtype=np.uint32)
+    size = 1
+    while size < width:
+        step = min(size, width - size)
+        least, size = np.minimum(least[:-step], least[step:]), size + step
+    return least & places
+
+
+def _runs(text: np.ndarray, inside: np.ndarray, length: int, size: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """The runs of positions that share an anchor of `size` bytes, block by block.
+
+    Yields the block's place and names, and for each run the place of its anchor, its first position
+    and its number of positions. Only the positions marked in `inside` count.
     """
-    places = np.uint64(_PART * 2 - 1)
-    least, size = (names & ~places) | np.arange(len(names), dtype=np.uint64), 1
-    while 2 * size <= width:
-        least, size = np.minimum(least[:-size], least[size:]), 2 * size
-    if size < width:
-        least = np.minimum(least[: size - width], least[width - size :])
-    anchor = (least & places).astype(np.int64)
-    start = np.flatnonzero(np.diff(anchor, prepend=-1))
-    return anchor[start], start, np.diff(start, append=len(anchor))
-
-
-def _runs(text: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """The runs of a text: name of the anchor, name of the run, first position, number of positions."""
-    parts = []
-    for at in range(0, len(text) - length + 1, _PART):
-        short, full = string_names(text[at : at + _PART + length - 1], length)
-        anchor, start, count = _anchors(short, length - length * 2 // 5 + 1)
-        name = mix(full[start] * np.uint64(BASE) + full[start + count - 1] + count.astype(np.uint64))
-        parts.append((short[anchor], name, start + at, count))
-    return tuple(np.concatenate(x) for x in zip(*parts, strict=True))
-
-
-def _read_runs(docs: DataFrame, length: int) -> DataFrame:
-    """anchor, run, doc_id, start and count of every run."""
-    kind = docs.schema["doc_id"].dataType.simpleString()
+    for at in range(0, len(text) - length + 1, _BLOCK):
+        wanted = inside[at : at + _BLOCK]
+        if wanted.any():
+            names = _names(text[at : at + _BLOCK + length - 1], size)
+            anchor = _anchors(names, length - size + 1)
+            anchor[~wanted[: len(anchor)]] = _NONE
+            start = np.flatnonzero(np.concatenate(([True], anchor[1:] != anchor[:-1])))
+            count = np.diff(start, append=len(anchor))
+            kept = anchor[start] != _NONE
+            yield at, names, anchor[start[kept]], start[kept], count[kept]
+
+
+def _joined(blocks: Iterator[tuple[np.ndarray, ...]]) -> Iterator[tuple[np.ndarray, ...]]:
+    """The columns of up to 64 blocks at a time."""
+    while some := list(islice(blocks, 64)):
+        yield tuple(np.concatenate(x) for x in zip(*some, strict=True))
+
+
+def _read_runs(docs: DataFrame, length: int, anchors_only: bool = False) -> DataFrame:
+    """anchor, run, doc_id, start and count of every run; or just the anchors, which takes half the time."""
+    size = length * 2 // 5
+
+    def runs(text: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        sizes = np.diff(ends)
+        starts = np.maximum(sizes - length + 1, 0)  # positions of a text where a long string starts
+        inside = np.repeat(np.tile([True, False], len(sizes)), np.column_stack((starts, sizes - starts)).ravel())
+        for at, names, anchor, start, count in _runs(text, inside, length, size):
+            anchor = mix(names[anchor]).view(np.int64)
+            if anchors_only:
+                yield (anchor,)
+                continue
+            first, last = (_whole(names, x, size, length) for x in (start, start + count - 1))
+            run = mix(first * np.uint64(BASE) + last + count.astype(np.uint64))
+            row = np.searchsorted(ends[1:], start + at, "right")
+            yield anchor, run.view(np.int64), (start + at - ends[row]).astype(np.int32), count.astype(np.int32), row
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                rows, found = [], []
-                for i, text in enumerate(byte_rows(batch.slice(at, 500).column(1))):
-                    if len(text) < length:
-                        continue
-                    anchor, run, start, count = _runs(text, length)
-                    found.append((anchor.view(np.int64), run.view(np.int64), start, count))
-                    rows.append(np.full(len(run), at + i))
-                if found:
-                    anchor, run, start, count = (np.concatenate(x) for x in zip(*found, strict=True))
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            pa.array(anchor),
-                            pa.array(run),
-                            batch.column(0).take(pa.array(np.concatenate(rows))),
-                            pa.array(start.astype(np.int32)),
-                            pa.array(count.astype(np.int32)),
-                        ],
-                        ["anchor", "run", "doc_id", "start", "count"],
-                    )
+            for part in (batch.slice(at, _ROWS) for at in range(0, len(batch), _ROWS)):
+                for anchor, *more in _joined(runs(*joined_bytes(part.column(1)))):
+                    columns = {"anchor": anchor}
+                    if more:
+                        run, start, count, row = more
+                        columns |= {"run": run, "doc_id": part.column(0).take(pa.array(row)), "start": start, "count": count}
+                    yield pa.RecordBatch.from_pydict(columns)
 
-    return docs.mapInArrow(read, f"anchor long, run long, doc_id {kind}, start int, count int")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.mapInArrow(read, "anchor long" if anchors_only else f"anchor long, run long, doc_id {kind}, start int, count int")
 
 
 def _later(rows: DataFrame, keys: list[str], name: str, least: int = 1) -> tuple[DataFrame, DataFrame]:
@@ -114,31 +133,34 @@ def _later(rows: DataFrame, keys: list[str], name: str, least: int = 1) -> tuple
 def _edge_runs(docs: DataFrame, edges: DataFrame, length: int) -> DataFrame:
     """The positions of the runs in `edges` by anchors of four fifths of `length`: anchor, doc_id, starts
     and names, the last two with one entry for each position."""
-    kind = docs.schema["doc_id"].dataType.simpleString()
+    kind, size = docs.schema["doc_id"].dataType.simpleString(), length * 4 // 5
     lists = [F.collect_list(x).alias(x) for x in ("start", "count")]
 
+    def places(text: np.ndarray, ends: np.ndarray, row: np.ndarray, start: np.ndarray, count: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        last = np.maximum(ends[row + 1] - length + 1, ends[row])
+        change = np.zeros(len(text) + 1, np.int32)
+        np.add.at(change, np.minimum(ends[row] + start, last), 1)
+        np.add.at(change, np.minimum(ends[row] + start + count, last), -1)
+        for at, names, anchor, start, count in _runs(text, np.cumsum(change[:-1]) > 0, length, size):
+            row = np.searchsorted(ends[1:], start + at, "right")
+            # The positions of all runs in order: each run's first one and those that follow it.
+            place = np.arange(count.sum()) + np.repeat(start - np.cumsum(count) + count, count)
+            yield mix(names[anchor]).view(np.int64), row, count, place + at - np.repeat(ends[row], count), _whole(names, place, size, length).view(np.int64)
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i, text in enumerate(byte_rows(batch.column(1))):
-                starts, counts = (np.asarray(batch.column(k)[i].values) for k in (2, 3))
-                change = np.zeros(len(text) + 1, np.int32)
-                np.add.at(change, starts, 1)
-                np.add.at(change, starts + counts, -1)
-                wanted = np.cumsum(change) > 0
-                for at in range(0, len(text) - length + 1, _PART):
-                    short, full = string_names(text[at : at + _PART + length - 1], length)
-                    longer = mix(_pair(short, length * 2 // 5))
-                    anchor, _, count = _anchors(longer, length - length * 4 // 5 + 1)
-                    chosen = np.flatnonzero(wanted[at : at + len(full)])
-                    run = np.repeat(np.arange(len(count)), count)[chosen]
-                    first = np.flatnonzero(np.diff(run, prepend=-1))
-                    ends = pa.array(np.append(first, len(run)), pa.int32())
+            for part in (batch.slice(at, _ROWS) for at in range(0, len(batch), _ROWS)):
+                row = np.repeat(np.arange(len(part)), np.asarray(part.column(2).value_lengths()))
+                start, count = (np.asarray(part.column(k).flatten()) for k in (2, 3))
+                # An array holds the positions of up to 64 blocks, so 32-bit ends are enough.
+                for anchor, row, count, place, name in _joined(places(*joined_bytes(part.column(1)), row, start, count)):
+                    ends = pa.array(np.append(0, np.cumsum(count)).astype(np.int32))
                     yield pa.RecordBatch.from_arrays(
                         [
-                            pa.array(longer[anchor[run[first]]].view(np.int64)),
-                            batch.column(0).take(pa.array(np.full(len(first), i))),
-                            pa.ListArray.from_arrays(ends, pa.array((chosen + at).astype(np.int32))),
-                            pa.ListArray.from_arrays(ends, pa.array(full[chosen].view(np.int64))),
+                            pa.array(anchor),
+                            part.column(0).take(pa.array(row)),
+                            pa.ListArray.from_arrays(ends, pa.array(place.astype(np.int32))),
+                            pa.ListArray.from_arrays(ends, pa.array(name)),
                         ],
                         ["anchor", "doc_id", "starts", "names"],
                     )
@@ -147,9 +169,9 @@ def _edge_runs(docs: DataFrame, edges: DataFrame, length: int) -> DataFrame:
     return rows.mapInArrow(read, f"anchor long, doc_id {kind}, starts array<int>, names array<long>")
 
 
-def _repeated(rows: DataFrame, name: str) -> DataFrame:
-    """The rows whose anchor occurs more than once."""
-    anchors = rows.groupBy("anchor").agg(F.count(F.lit(1)).alias("size")).where("size > 1").select("anchor")
+def _repeated(rows: DataFrame, anchors: DataFrame, name: str) -> DataFrame:
+    """The rows whose anchor occurs more than once in `anchors`."""
+    anchors = anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("size")).where("size > 1").select("anchor")
     return rows.join(stage(anchors, name), "anchor", "left_semi")
 
 
@@ -158,12 +180,13 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     Earlier means a smaller doc_id, or the same one and an earlier start; identifiers must be unique.
     """
-    runs = _read_runs(docs, length)
-    shared = stage(_repeated(runs, "repeated-anchors"), "shared-runs")
+    anchors = _read_runs(docs, length, anchors_only=True)
+    shared = stage(_repeated(_read_runs(docs, length), anchors, "repeated-anchors"), "shared-runs")
     first, later = _later(shared, ["anchor", "run", "count"], "first-runs")
     mixed = first.groupBy("anchor").agg(F.count(F.lit(1)).alias("runs")).where("runs > 1").select("anchor")
     edges = first.join(stage(mixed, "edge-anchors"), "anchor", "left_semi").select("first.*", "count")
-    places = _repeated(stage(_edge_runs(docs, edges, length), "edge-runs"), "repeated-edge-anchors")
+    places = stage(_edge_runs(docs, edges, length), "edge-runs")
+    places = _repeated(places, places, "repeated-edge-anchors")
     places = places.select("anchor", "doc_id", F.explode(F.arrays_zip("starts", "names")).alias("x"))
     places = stage(places.select("anchor", "doc_id", F.col("x.starts").alias("start"), F.col("x.names").alias("name")), "edge-positions")
     _, single = _later(places, ["anchor", "name"], "first-positions", least=2)
@@ -183,14 +206,16 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part, kept, removed = batch.slice(at, 500), [], []
+            for at in range(0, len(batch), _ROWS):
+                part, kept, removed = batch.slice(at, _ROWS), [], []
                 for text, spans in zip(byte_rows(part.column(1)), part.column(2), strict=True):
-                    change = np.zeros(len(text) + 1, np.int64)
-                    if spans.is_valid:
-                        spans = spans.values
-                        np.add.at(change, np.asarray(spans.field(0)), 1)
-                        np.add.at(change, np.asarray(spans.field(1)), -1)
+                    if not spans.is_valid:
+                        removed.append([])
+                        kept.append(text.tobytes())
+                        continue
+                    change = np.zeros(len(text) + 1, np.int32)
+                    for side, step in ((0, 1), (1, -1)):
+                        np.add.at(change, np.minimum(np.asarray(spans.values.field(side)), len(text)), step)
                     gone = np.cumsum(change[:-1]) > 0
                     edges = np.flatnonzero(np.diff(np.concatenate(([False], gone, [False])))).tolist()
                     removed.append([{"start": a, "end": b} for a, b in zip(edges[::2], edges[1::2], strict=True)])
