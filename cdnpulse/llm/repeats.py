@@ -9,6 +9,9 @@ one anchor among the short strings inside each long one, chosen by content alone
 strings have equal anchors. Consecutive positions with one anchor form a run, and runs are
 compared as wholes. Only where runs share an anchor but not all their bytes, at the edges of
 repeated passages, do longer anchors and then single positions decide.
+
+A `place` holds a run's first position and its number of positions in one number, to save room in
+the shuffles: position * length + number - 1.
 """
 
 from __future__ import annotations
@@ -91,7 +94,7 @@ def _joined(blocks: Iterator[tuple[np.ndarray, ...]]) -> Iterator[tuple[np.ndarr
 
 
 def _read_runs(docs: DataFrame, length: int, anchors_only: bool = False) -> DataFrame:
-    """anchor, run, doc_id, start and count of every run; or just the anchors, which takes half the time."""
+    """anchor, run, doc_id and place of every run; or just the anchors, which takes half the time."""
     size = length * 2 // 5
 
     def runs(text: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
@@ -106,7 +109,7 @@ def _read_runs(docs: DataFrame, length: int, anchors_only: bool = False) -> Data
             first, last = (_whole(names, x, size, length) for x in (start, start + count - 1))
             run = mix(first * np.uint64(BASE) + last + count.astype(np.uint64))
             row = np.searchsorted(ends[1:], start + at, "right")
-            yield anchor, run.view(np.int64), (start + at - ends[row]).astype(np.int32), count.astype(np.int32), row
+            yield anchor, run.view(np.int64), (start + at - ends[row]) * length + count - 1, row
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -114,27 +117,26 @@ def _read_runs(docs: DataFrame, length: int, anchors_only: bool = False) -> Data
                 for anchor, *more in _joined(runs(*joined_bytes(part.column(1)))):
                     columns = {"anchor": anchor}
                     if more:
-                        run, start, count, row = more
-                        columns |= {"run": run, "doc_id": part.column(0).take(pa.array(row)), "start": start, "count": count}
+                        run, place, row = more
+                        columns |= {"run": run, "doc_id": part.column(0).take(pa.array(row)), "place": place}
                     yield pa.RecordBatch.from_pydict(columns)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(read, "anchor long" if anchors_only else f"anchor long, run long, doc_id {kind}, start int, count int")
+    return docs.mapInArrow(read, "anchor long" if anchors_only else f"anchor long, run long, doc_id {kind}, place long")
 
 
 def _later(rows: DataFrame, keys: list[str], name: str, least: int = 1) -> tuple[DataFrame, DataFrame]:
-    """The first row of each group of `least` rows or more, by doc_id and start, and all the others."""
-    first = rows.groupBy(*keys).agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count(F.lit(1)).alias("size"))
+    """The first row of each group of `least` rows or more, by doc_id and place, and all the others."""
+    first = rows.groupBy(*keys).agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count(F.lit(1)).alias("size"))
     first = stage(first.where(F.col("size") >= least).drop("size"), name)
-    others = rows.join(first, keys).where(F.struct("doc_id", "start") != F.col("first"))
+    others = rows.join(first, keys).where(F.struct("doc_id", "place") != F.col("first"))
     return first, others.drop("first")
 
 
 def _edge_runs(docs: DataFrame, edges: DataFrame, length: int) -> DataFrame:
-    """The positions of the runs in `edges` by anchors of four fifths of `length`: anchor, doc_id, starts
-    and names, the last two with one entry for each position."""
+    """The positions of the runs in `edges` by anchors of four fifths of `length`: anchor, doc_id, start
+    and the names of the long strings from there on, one for each position."""
     kind, size = docs.schema["doc_id"].dataType.simpleString(), length * 4 // 5
-    lists = [F.collect_list(x).alias(x) for x in ("start", "count")]
 
     def places(text: np.ndarray, ends: np.ndarray, row: np.ndarray, start: np.ndarray, count: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         last = np.maximum(ends[row + 1] - length + 1, ends[row])
@@ -145,28 +147,28 @@ def _edge_runs(docs: DataFrame, edges: DataFrame, length: int) -> DataFrame:
             row = np.searchsorted(ends[1:], start + at, "right")
             # The positions of all runs in order: each run's first one and those that follow it.
             place = np.arange(count.sum()) + np.repeat(start - np.cumsum(count) + count, count)
-            yield mix(names[anchor]).view(np.int64), row, count, place + at - np.repeat(ends[row], count), _whole(names, place, size, length).view(np.int64)
+            yield mix(names[anchor]).view(np.int64), row, start + at - ends[row], count, _whole(names, place, size, length).view(np.int64)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in (batch.slice(at, _ROWS) for at in range(0, len(batch), _ROWS)):
-                row = np.repeat(np.arange(len(part)), np.asarray(part.column(2).value_lengths()))
-                start, count = (np.asarray(part.column(k).flatten()) for k in (2, 3))
+                given = np.repeat(np.arange(len(part)), np.asarray(part.column(2).value_lengths()))
+                start, count = np.divmod(np.asarray(part.column(2).flatten()), length)
                 # An array holds the positions of up to 64 blocks, so 32-bit ends are enough.
-                for anchor, row, count, place, name in _joined(places(*joined_bytes(part.column(1)), row, start, count)):
+                for anchor, row, start, count, name in _joined(places(*joined_bytes(part.column(1)), given, start, count + 1)):
                     ends = pa.array(np.append(0, np.cumsum(count)).astype(np.int32))
                     yield pa.RecordBatch.from_arrays(
                         [
                             pa.array(anchor),
                             part.column(0).take(pa.array(row)),
-                            pa.ListArray.from_arrays(ends, pa.array(place.astype(np.int32))),
+                            pa.array(start.astype(np.int32)),
                             pa.ListArray.from_arrays(ends, pa.array(name)),
                         ],
-                        ["anchor", "doc_id", "starts", "names"],
+                        ["anchor", "doc_id", "start", "names"],
                     )
 
-    rows = docs.join(edges.groupBy("doc_id").agg(*lists), "doc_id").select("doc_id", "text", "start", "count")
-    return rows.mapInArrow(read, f"anchor long, doc_id {kind}, starts array<int>, names array<long>")
+    rows = docs.join(edges.groupBy("doc_id").agg(F.collect_list("place").alias("places")), "doc_id").select("doc_id", "text", "places")
+    return rows.mapInArrow(read, f"anchor long, doc_id {kind}, start int, names array<long>")
 
 
 def _repeated(rows: DataFrame, anchors: DataFrame, name: str) -> DataFrame:
@@ -182,16 +184,19 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     anchors = _read_runs(docs, length, anchors_only=True)
     shared = stage(_repeated(_read_runs(docs, length), anchors, "repeated-anchors"), "shared-runs")
-    first, later = _later(shared, ["anchor", "run", "count"], "first-runs")
+    first, later = _later(shared, ["anchor", "run"], "first-runs")
     mixed = first.groupBy("anchor").agg(F.count(F.lit(1)).alias("runs")).where("runs > 1").select("anchor")
-    edges = first.join(stage(mixed, "edge-anchors"), "anchor", "left_semi").select("first.*", "count")
-    places = stage(_edge_runs(docs, edges, length), "edge-runs")
-    places = _repeated(places, places, "repeated-edge-anchors")
-    places = places.select("anchor", "doc_id", F.explode(F.arrays_zip("starts", "names")).alias("x"))
-    places = stage(places.select("anchor", "doc_id", F.col("x.starts").alias("start"), F.col("x.names").alias("name")), "edge-positions")
-    _, single = _later(places, ["anchor", "name"], "first-positions", least=2)
-    span = lambda count: F.struct("start", (F.col("start") + count + (length - 1)).alias("end")).alias("span")
-    marks = later.select("doc_id", span(F.col("count"))).union(single.select("doc_id", span(F.lit(1))))
+    edges = first.join(stage(mixed, "edge-anchors"), "anchor", "left_semi").select("first.*")
+    longer = stage(_edge_runs(docs, edges, length), "edge-runs")
+    longer = _repeated(longer, longer, "repeated-edge-anchors")
+    single = longer.select("anchor", "doc_id", "start", F.posexplode("names").alias("more", "name"))
+    place = ((F.col("start") + F.col("more")).cast("long") * length).alias("place")
+    single = stage(single.select("anchor", "doc_id", place, "name"), "edge-positions")
+    _, single = _later(single, ["anchor", "name"], "first-positions", least=2)
+    start = F.floor(F.col("place") / length).cast("int")
+    end = (start + F.col("place") % length + length).cast("int")
+    marks = later.select("doc_id", "place").union(single.select("doc_id", "place"))
+    marks = marks.select("doc_id", F.struct(start.alias("start"), end.alias("end")).alias("span"))
     return stage(marks.groupBy("doc_id").agg(F.collect_list("span").alias("spans")), "repeated-spans")
 
 
