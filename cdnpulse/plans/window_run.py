@@ -89,17 +89,20 @@ def write_outputs(
     requests: DataFrame,
     cidr: DataFrame,
     layout: OutputLayout,
-    replace: bool = False,
+    replaced: list[int] | None = None,
     n: int = config.TOP_N,
     marker: str = config.MARKER,
     tz: str = "UTC",
 ) -> DataFrame:
-    """Builds and writes the seven outputs of the windows in `requests`.
+    """Builds and writes the seven outputs of the windows in `requests`. Text outputs of
+    the windows in `replaced` that no longer occur are removed.
 
     The outputs are independent, so they are submitted as concurrent Spark
     jobs from driver threads; the scheduler interleaves their tasks. Returns
     the bandwidth report rows of the run.
     """
+    windows = requests.sparkSession.createDataFrame([(w,) for w in replaced or []], "ctime bigint")
+    labels = [r[0] for r in windows.select(C.window_label("ctime", tz)).collect()]
     # Marked lines come from the raw input, parseable or not.
     marked = routing.extract_marked_lines(input_lines, marker)
     routed = routing.route_by_tag(requests).select(
@@ -118,9 +121,9 @@ def write_outputs(
 
     run_concurrently(
         [
-            lambda: text_sinks.write_window_text(_window_text(marked, F.col("line"), tz), layout.marked, replace),
-            lambda: text_sinks.write_tag_files(routed, layout.tags),
-            lambda: text_sinks.write_window_text(_window_text(hosts, host_text, tz), layout.partner_hosts, replace),
+            lambda: text_sinks.write_window_text(_window_text(marked, F.col("line"), tz), layout.marked, labels),
+            lambda: text_sinks.write_tag_files(routed, layout.tags, labels),
+            lambda: text_sinks.write_window_text(_window_text(hosts, host_text, tz), layout.partner_hosts, labels),
             lambda: report_sinks.upsert_monthly_report(report, layout.report("bandwidth"), "bandwidth", tz),
             lambda: report_sinks.upsert_monthly_report(
                 rankings.top_url_report(requests, n), layout.report("topurl"), "topurl", tz
@@ -197,7 +200,7 @@ def produce_window_outputs(
         return bw.bandwidth_report(spark.createDataFrame([], line_sinks.REQUEST_TABLE_SCHEMA))
     line_sinks.write_requests_and_rejects(input_lines, layout.requests, layout.rejects, interval, tz)
     requests = line_sinks.read_request_table(spark, layout.requests).where(F.col("ctime").isin(windows))
-    write_outputs(input_lines, requests, cidr, layout, replace=replace, n=n, tz=tz)
+    write_outputs(input_lines, requests, cidr, layout, replaced=windows if replace else None, n=n, tz=tz)
     return bw.bandwidth_report(requests)
 
 
