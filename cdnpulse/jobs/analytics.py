@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from cdnpulse.jobs.tables import DATA_BEGIN, DATA_END, cidr, landing, requests, stored_requests, table
 from cdnpulse.functions.columns import month_label
-from cdnpulse.operators import billing, forecast, geo, quality, rankings, routing, sizes, sketches
+from cdnpulse.operators import billing, caching, forecast, geo, quality, rankings, routing, sessions, sizes, sketches
+from cdnpulse.operators.bandwidth import bandwidth_report
 from cdnpulse.operators.parse import requests_from_lines
 
 
@@ -97,9 +98,9 @@ def url_size_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Locations
 
-def load_cidr_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The IP-location file as disjoint labelled prefixes."""
-    return cidr(spark, data_dir)
+def load_cidr_table(spark: SparkSession, data_dir: str, counts: Observation | str = "IP lines") -> DataFrame:
+    """The IP-location file as disjoint labelled prefixes; lines read and malformed ones are counted in the same pass."""
+    return geo.load_cidr_table(table(spark, data_dir, "ip_lines"), counts)
 
 
 def geo_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,6 +187,28 @@ def report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.reconcile_requests(stored_requests(spark, data_dir), cidr(spark, data_dir))
 
 
+def stored_report_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved bandwidth rows that are missing, stale or orphaned against the logs."""
+    return quality.stored_report_audit(bandwidth_report(requests(spark, data_dir)), table(spark, data_dir, "saved_bandwidth"))
+
+
+# Audience and caches
+
+def _timed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid requests with their minute as `arrival`."""
+    return requests_from_lines(landing(spark, data_dir), interval=60).withColumnRenamed("ctime", "arrival")
+
+
+def client_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each client's visits: requests that follow each other within half an hour."""
+    return sessions.client_sessions(_timed_requests(spark, data_dir))
+
+
+def cache_lifetime_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Origin traffic per customer for cache lifetimes of 5 minutes, 30 minutes and 2 hours."""
+    return caching.cache_lifetime_plan(_timed_requests(spark, data_dir))
+
+
 # Billing
 
 def monthly_customer_traffic(spark: SparkSession, data_dir: str) -> DataFrame:

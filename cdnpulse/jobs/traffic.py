@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from cdnpulse.jobs.tables import landing, requests
 from cdnpulse.operators import bandwidth as bw
@@ -19,9 +19,12 @@ def assign_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse.assign_windows(landing(spark, data_dir)).select("seq", "arrival", "ctime", "window", "month")
 
 
-def parse_access_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed request rows of the lines that match the access-log grammar (any id length)."""
-    return parse.parse_access_logs(landing(spark, data_dir))
+def parse_access_logs(spark: SparkSession, data_dir: str, counts: Observation | str = "parsed lines") -> DataFrame:
+    """Typed request rows of the lines that match the access-log grammar (any id length).
+
+    The lines that don't are counted per window in the same pass; see `operators.parse.unparsed_counts`.
+    """
+    return parse.parse_access_logs(landing(spark, data_dir), counts=counts)
 
 
 def filter_valid_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +37,11 @@ def parse_reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse.parse_reject_summary(landing(spark, data_dir))
 
 
+def reject_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct rejected line per window, with the field where the grammar breaks."""
+    return parse.reject_samples(landing(spark, data_dir))
+
+
 def edge_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Edge-tier bytes and hits per customer and window: total, pass-through and miss."""
     return bw.edge_traffic(requests(spark, data_dir))

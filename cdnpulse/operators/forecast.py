@@ -17,6 +17,13 @@ from cdnpulse.operators import bandwidth as bw
 from cdnpulse.session import work_dir
 
 
+def _written(rows: DataFrame, name: str) -> DataFrame:
+    """A small aggregate written to the work folder and read back, so the logs are parsed for it once."""
+    path = work_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def bandwidth_forecast(
     requests: DataFrame,
     lookback: int | None = None,
@@ -36,6 +43,7 @@ def bandwidth_forecast(
     rates = bw.edge_traffic(requests).select(
         "ctime", "cid", (F.col("edge_bytes") * F.lit(8.0) / F.lit(interval)).alias("bps")
     )
+    rates = _written(rates, "edge-rates")  # used twice below
     begin, last = rates.agg(F.min("ctime"), F.max("ctime")).collect()[0]
     if last is None:
         return requests.sparkSession.createDataFrame(
@@ -90,19 +98,17 @@ def traffic_anomaly_windows(
     request). A window is flagged when either z-score reaches `threshold`
     in size (traffic up or down, errors up). The usual spread among customers counts
     like `pooled_windows` further windows. A customer's only window is never flagged.
-    Windows without requests between a customer's first and last one count as zero traffic,
-    so an outage is flagged once requests return.
+    Windows without requests count as zero traffic from a customer's first one to the end of the
+    data, so an outage is flagged while it goes on.
     """
     per_window = requests.groupBy("ctime", "cid").agg(
         F.sum("bytes").cast("bigint").alias("bytes"),
         F.count(F.lit(1)).alias("requests"),
         F.sum(F.when(C.is_error(), F.lit(1)).otherwise(F.lit(0))).cast("bigint").alias("errors"),
     )
-    # The window rows are used three times below; written once, they are parsed from the logs once.
-    path = work_dir(requests.sparkSession, "customer-windows")
-    per_window.write.parquet(path)
-    per_window = requests.sparkSession.read.schema(per_window.schema).parquet(path)
-    span = F.sequence(F.min("ctime"), F.max("ctime"), F.lit(interval).cast("bigint"))
+    per_window = _written(per_window, "customer-windows")  # used several times below
+    last = per_window.agg(F.max("ctime")).first()[0]
+    span = F.sequence(F.min("ctime"), F.lit(last).cast("bigint"), F.lit(interval).cast("bigint"))
     windows = per_window.groupBy("cid").agg(span.alias("span")).select(F.explode("span").alias("ctime"), "cid")
     per_window = windows.join(per_window, ["ctime", "cid"], "left").na.fill(0, ["bytes", "requests", "errors"])
     feats = per_window.withColumn("log_bytes", F.log1p(F.col("bytes").cast("double"))).withColumn(

@@ -6,12 +6,12 @@ Landing lines are `(seq, arrival, line, ...)`; `ctime` comes from `arrival`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cdnpulse import config
 from cdnpulse.functions import columns as C
-from cdnpulse.functions.grammar import DUCKDB_LOG_PATTERN, FIELDS, split_fields
+from cdnpulse.functions.grammar import DUCKDB_LOG_PATTERN, FIELDS, broken_field, split_fields
 
 REQUEST_COLUMNS = (
     "seq",
@@ -27,6 +27,9 @@ REQUEST_COLUMNS = (
     "line",
 )
 
+# A histogram with a bin for each value is an exact count. One pass can tell this many windows apart, 19 years of them.
+COUNTED_WINDOWS = 2_000_000
+
 # Reasons a landing line is not a request, in the order they are checked.
 REJECT_REASONS = ("empty", "overflow", "no_match", "bad_cid")
 
@@ -73,15 +76,26 @@ def _fields(parts: str = "_parts") -> list:
     return out
 
 
-def parse_access_logs(lines: DataFrame, interval: int = config.WINDOW_SECONDS) -> DataFrame:
+def parse_access_logs(
+    lines: DataFrame, interval: int = config.WINDOW_SECONDS, counts: Observation | str | None = None
+) -> DataFrame:
     """Typed request rows of the lines that match the access-log grammar.
 
     The line is lower-cased before matching and kept in its original case in
     `line`. A byte count that does not fit a long rejects the line. `status`
     stays text. Customer ids of any length are kept.
+
+    With `counts`, the pass also counts all lines and, per window, those that
+    don't parse: read them with `unparsed_counts` once the result is computed. A name
+    instead of an observation hands them to the session's query listeners and event log.
     """
     lines = with_ctime(lines, interval)
-    m = _matched(lines, ["seq", "ctime", "line"]).where(F.size("_parts") == 9)
+    m = _matched(lines, ["seq", "ctime", "line"])
+    if counts is not None:
+        failed = (F.size("_parts") != 9) | F.get("_parts", 7).try_cast("bigint").isNull()
+        by_window = F.histogram_numeric(F.when(failed, F.col("ctime")), F.lit(COUNTED_WINDOWS))
+        m = m.observe(counts, F.count(F.lit(1)).alias("lines"), by_window.alias("unparsed"))
+    m = m.where(F.size("_parts") == 9)
     typed = m.select("seq", "ctime", "line", *_fields())
     return typed.select(
         "seq",
@@ -98,6 +112,14 @@ def parse_access_logs(lines: DataFrame, interval: int = config.WINDOW_SECONDS) -
     ).where(F.col("bytes").isNotNull())
 
 
+def unparsed_counts(counts: Observation) -> dict[int, int]:
+    """Per window the lines that `parse_access_logs` dropped; windows without any are left out."""
+    found: dict[int, int] = {}
+    for bin in counts.get["unparsed"] or []:  # a window may have several bins, one for each task
+        found[int(bin.x)] = found.get(int(bin.x), 0) + int(bin.y)
+    return found
+
+
 def filter_valid_requests(parsed: DataFrame, cid_length: int = config.CID_LENGTH) -> DataFrame:
     """Keeps rows whose customer id has exactly `cid_length` characters."""
     return parsed.where(F.length("cid") == F.lit(cid_length))
@@ -171,12 +193,14 @@ def parse_with_reasons(
     lines: DataFrame,
     interval: int = config.WINDOW_SECONDS,
     cid_length: int = config.CID_LENGTH,
+    also: tuple[str, ...] = (),
 ) -> DataFrame:
     """Every landing line, with the request fields when it parses and its reject
-    `reason` (null for a valid request), from one regex pass. Persist it when
-    both the requests and the rejects are written."""
+    `reason` (null for a valid request), from one regex pass. Write it once when
+    both the requests and the rejects are needed. `also` names further columns to keep."""
     lines = with_ctime(lines, interval)
-    m = _matched(lines, [c for c in ("seq", "ctime", "file_path", "line") if c in lines.columns])
+    keep = [c for c in ("seq", "ctime", "file_path", "landed_at", "arrival", "line", *also) if c in lines.columns]
+    m = _matched(lines, keep)
     matched = F.size("_parts") == 9
     bytes_value = F.get("_parts", 7).try_cast("bigint")
     cid_ok = F.length(F.get("_parts", 8)) == F.lit(cid_length)
@@ -187,7 +211,7 @@ def parse_with_reasons(
         .when(~cid_ok, F.lit("bad_cid"))
     )
     return m.select(
-        *[c for c in ("seq", "ctime", "file_path", "line") if c in m.columns],
+        *keep,
         *_fields(),
         bytes_value.alias("bytes"),
         reason.alias("reason"),
@@ -231,6 +255,23 @@ def parse_reject_summary(
     )
 
 
+def reject_samples(lines: DataFrame, interval: int = config.WINDOW_SECONDS, cid_length: int = config.CID_LENGTH) -> DataFrame:
+    """Every distinct rejected line per window: its reason, the field where the grammar breaks,
+    its copies and the lowest `seq` among them.
+
+    `field` counts the pattern's 14 blank-separated fields. It is 12 (bytes sent) for an overflow, 14
+    for a bad customer id and null for an empty line. Copies add up to `parse_reject_summary`.
+    """
+    found = rejected_lines(lines, interval, cid_length, keep=("seq", "ctime", "line"))
+    distinct = found.groupBy("ctime", "line", "reason").agg(F.count(F.lit(1)).alias("copies"), F.min("seq").alias("first_seq"))
+    field = (
+        F.when(F.col("reason") == "no_match", broken_field(F.lower("line")))
+        .when(F.col("reason") == "overflow", F.lit(12))
+        .when(F.col("reason") == "bad_cid", F.lit(14))
+    )
+    return distinct.select("ctime", "line", "reason", field.cast("int").alias("field"), "copies", "first_seq")
+
+
 # Reference SQL (DuckDB) for the tests: the same grammar over the landing table,
 # written independently of the DataFrame code above.
 def landing_sql(interval: int = config.WINDOW_SECONDS, where: str = "TRUE") -> str:
@@ -292,3 +333,21 @@ classified AS (
 SELECT * FROM classified WHERE reason IS NOT NULL"""
 
 PARSE_REJECT_SUMMARY_SQL = f"SELECT ctime, reason, COUNT(*) AS lines FROM ({REJECTED_LINES_SQL}) GROUP BY ctime, reason"
+
+
+_FIELD_PATTERNS = (
+    r"\S+", r"\S+", r"\d+\.\d+\.\d+\.\d+", r"\S+", r'"https?://\S+"/\S*', r"\S+", '".+"', '".+"', '".+"',
+    r"\S+:\S+/\S+\S\d{3}", r"\d+", r"\d+", r"\d+", r"\S*$",
+)
+
+
+def _breaks_at(k: int) -> str:
+    pattern = r"\s+".join(_FIELD_PATTERNS[k - 1 :]).replace(r"\S", r"[^\t\n\x0B\f\r ]").replace(r"\s", r"[\t\n\x0B\f\r ]")
+    return f"WHEN NOT regexp_matches(lower(line), '{pattern}') THEN {k}"
+
+
+REJECT_SAMPLES_SQL = f"""SELECT ctime, line, reason,
+  (CASE reason WHEN 'empty' THEN NULL WHEN 'overflow' THEN 12 WHEN 'bad_cid' THEN 14
+   ELSE CASE {" ".join(_breaks_at(k) for k in range(14, 0, -1))} END END)::INT AS field,
+  COUNT(*) AS copies, MIN(seq) AS first_seq
+FROM ({REJECTED_LINES_SQL}) GROUP BY ctime, line, reason"""

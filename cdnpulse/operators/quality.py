@@ -140,7 +140,40 @@ def reconcile_requests(requests: DataFrame, cidr: DataFrame) -> DataFrame:
     )
 
 
+def stored_report_audit(actual: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows in which a stored bandwidth report differs from the actual one, for windows with actual rows.
+
+    `state` is 'missing' (no stored row), 'orphan' (no actual row) or 'stale' (any counter differs; a
+    null array or counter of a stored row differs too). Both byte totals are given where they exist.
+    Copies of a stored row count once. Rerunning the windows of missing and stale rows mends them.
+    """
+    arrays = ("edge", "edgecode", "up", "upcode")
+
+    def side(report: DataFrame, name: str) -> DataFrame:
+        total = F.get("edge", F.lit(0)) + F.get("up", F.lit(0))
+        return report.select("ctime", "cid", F.struct(*arrays).alias(name), total.cast("bigint").alias(f"{name}_bytes"))
+
+    windows = actual.select("ctime").distinct()
+    judged = stored.join(windows, "ctime", "left_semi").dropDuplicates(["ctime", "cid"])
+    both = side(judged, "stored").join(side(actual, "actual"), ["ctime", "cid"], "full")
+    state = (
+        F.when(F.col("stored").isNull(), F.lit("missing"))
+        .when(F.col("actual").isNull(), F.lit("orphan"))
+        .when(~F.col("stored").eqNullSafe(F.col("actual")), F.lit("stale"))
+    )
+    return both.select("ctime", "cid", state.alias("state"), "stored_bytes", "actual_bytes").where("state is not null")
+
+
 # Reference SQL (DuckDB) for the tests.
+STORED_REPORT_AUDIT_SQL = bw.counters_sql() + """, s AS (
+  SELECT DISTINCT * FROM saved_bandwidth WHERE ctime IN (SELECT ctime FROM report)
+)
+SELECT ctime, cid, CASE WHEN s.edge IS NULL AND s.edgecode IS NULL AND s.up IS NULL AND s.ctime IS NULL THEN 'missing'
+    WHEN r.ctime IS NULL THEN 'orphan' ELSE 'stale' END AS state,
+  (s.edge[1] + s.up[1])::BIGINT AS stored_bytes, (r.edge[1] + r.up[1])::BIGINT AS actual_bytes
+FROM s FULL JOIN report r USING (ctime, cid)
+WHERE (s.edge, s.edgecode, s.up, s.upcode) IS DISTINCT FROM (r.edge, r.edgecode, r.up, r.upcode)"""
+
 WINDOW_COMPLETENESS_SQL = f"""WITH {landing_sql()}, w AS (
   SELECT ctime, COUNT(DISTINCT arrival)::INT AS minutes, COUNT(DISTINCT file_path) AS files, COUNT(*) AS lines,
          COUNT(*) FILTER (WHERE regexp_full_match(line, '[ \\t\\n\\x0B\\f\\r]*')) AS empty_lines

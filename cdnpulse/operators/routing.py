@@ -43,15 +43,13 @@ def route_mixed_logs(
     """One pass over raw lines: marked lines get `marker_tag`; otherwise a line whose
     cache token has no node name is routed by that token's tag. No id or grammar check."""
     lines = with_ctime(lines)
-    lowered = F.lower(F.col("line"))
-    nodeless = lowered.rlike(_NODELESS)
-    tag = F.when(F.col("line").contains(marker), F.lit(marker_tag)).when(
-        nodeless, F.regexp_extract(lowered, _NODELESS, 1)
-    )
-    routed = lines.select("ctime", tag.alias("tag"), "seq", "line", F.col("line").contains(marker).alias("_marked"))
-    return routed.where(F.col("tag").isNotNull() & (F.col("_marked") | kept_tag())).select(
-        "ctime", "tag", "seq", "line"
+    # An empty tag is never routed, so it also stands for a line without such a token.
+    tag = F.when(F.col("line").contains(marker), F.lit(marker_tag)).otherwise(
+        F.regexp_extract(F.lower(F.col("line")), _NODELESS, 1)
     )
+    # The optimizer doesn't look through a generator, so the filter on the tag repeats no regex.
+    routed = lines.select("ctime", F.explode(F.array(tag)).alias("tag"), "seq", "line")
+    return routed.where((F.col("tag") == F.lit(marker_tag)) & F.col("line").contains(marker) | kept_tag())
 
 
 def tag_host_traffic(requests: DataFrame, tag: str = config.PARTNER_TAG) -> DataFrame:

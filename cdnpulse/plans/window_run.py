@@ -2,16 +2,14 @@
 
 A run, whatever its size (one window, a backfill range, a rerun):
 
-1. picks the input lines of its windows: for a window staged before, the lines
-   of its staged file; otherwise all landing lines seen so far, which are
-   staged now (one set per window);
-2. parses them once into the typed request table (Parquet, partitioned by
-   month and window) and reads that table back, which cuts the lineage, so a
-   lost executor never sends later steps back to the raw text;
-3. builds the seven outputs from the request table, each a separate job that
-   reads only the columns it needs: marked lines, per-tag log files, partner
-   host traffic, and the bandwidth, top-URL, size and IP/area reports, which
-   are upserted into their monthly tables.
+1. reads the raw lines of its range once, parses them and stages them as typed lines, one set
+   per window. A window staged before by others gets the lines that its staged file held; a
+   window that this stage holds already is not read again;
+2. reads the sets back, which cuts the lineage, so a lost executor never sends later steps
+   back to the raw text;
+3. builds the seven outputs from them, each a separate job that reads only the columns it
+   needs: marked lines, per-tag log files, partner host traffic, and the bandwidth, top-URL,
+   size and IP/area reports, which are upserted into their monthly tables.
 
 Every window is in every grouping key, so a range of windows runs as one job
 per output; the result equals running each window alone.
@@ -22,17 +20,18 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdnpulse import config
 from cdnpulse.functions import columns as C
 from cdnpulse.operators import bandwidth as bw
 from cdnpulse.operators import geo, rankings, routing, sizes
-from cdnpulse.operators.parse import with_ctime
+from cdnpulse.operators.parse import requests_of, with_ctime
 from cdnpulse.sinks import lines as line_sinks
 from cdnpulse.sinks import reports as report_sinks
 from cdnpulse.sinks import text as text_sinks
+from cdnpulse.sources.landing import landing_lines
 
 
 @dataclass(frozen=True)
@@ -46,10 +45,6 @@ class OutputLayout:
     def stage(self) -> str:
         return f"{self.root}/stage"
 
-    @property
-    def requests(self) -> str:
-        return f"{self.root}/requests"
-
     @property
     def rejects(self) -> str:
         return f"{self.root}/rejects"
@@ -70,6 +65,21 @@ class OutputLayout:
         return f"{self.root}/reports/{kind}"
 
 
+def stored_reports(spark: SparkSession, layout: OutputLayout) -> DataFrame:
+    """The four stored reports side by side: a row for each customer and window that the runs have
+    reported, and one for all customers. A report without a row there is null."""
+    ip_area, bandwidth, top_url, sizes_ = (
+        report_sinks.read_report_table(spark, layout.report(kind), kind).drop("month")
+        for kind in ("areatopip", "bandwidth", "topurl", "filearea")
+    )
+    joined = ip_area  # it has a row wherever there was a request
+    for report in (bandwidth, top_url, sizes_):
+        joined = joined.join(report, ["cid", "ctime"], "left")
+    return joined.select(
+        "cid", "ctime", "edge", "edgecode", "up", "upcode", "topurlbytraffic", "topurlbycount", "filearea", "iptop", "iparea"
+    )
+
+
 def staged_input(lines: DataFrame, staged_windows: DataFrame, interval: int = config.WINDOW_SECONDS) -> DataFrame:
     """For windows staged before: only the lines their staged file holds (landed
     at or before it was written). Other windows keep all their lines."""
@@ -85,8 +95,7 @@ def _window_text(df: DataFrame, value, tz: str) -> DataFrame:
 
 
 def write_outputs(
-    input_lines: DataFrame,
-    requests: DataFrame,
+    typed: DataFrame,
     cidr: DataFrame,
     layout: OutputLayout,
     replaced: list[int] | None = None,
@@ -94,17 +103,18 @@ def write_outputs(
     marker: str = config.MARKER,
     tz: str = "UTC",
 ) -> DataFrame:
-    """Builds and writes the seven outputs of the windows in `requests`. Text outputs of
-    the windows in `replaced` that no longer occur are removed.
+    """Builds and writes the seven outputs of the windows of typed lines, and their reject counts.
+    Text outputs of the windows in `replaced` that no longer occur are removed.
 
     The outputs are independent, so they are submitted as concurrent Spark
     jobs from driver threads; the scheduler interleaves their tasks. Returns
     the bandwidth report rows of the run.
     """
-    windows = requests.sparkSession.createDataFrame([(w,) for w in replaced or []], "ctime bigint")
+    requests = requests_of(typed)
+    windows = typed.sparkSession.createDataFrame([(w,) for w in replaced or []], "ctime bigint")
     labels = [r[0] for r in windows.select(C.window_label("ctime", tz)).collect()]
     # Marked lines come from the raw input, parseable or not.
-    marked = routing.extract_marked_lines(input_lines, marker)
+    marked = routing.extract_marked_lines(typed, marker)
     routed = routing.route_by_tag(requests).select(
         C.window_label("ctime", tz).alias("window"), "tag", F.col("line").alias("value")
     )
@@ -132,6 +142,7 @@ def write_outputs(
                 sizes.size_report(requests), layout.report("filearea"), "filearea", tz
             ),
             areatopip,
+            lambda: line_sinks.write_reject_counts(typed, layout.rejects),
         ]
     )
     return report
@@ -152,56 +163,27 @@ def run_windows(
     cidr: DataFrame,
     staged_windows: DataFrame,
     layout: OutputLayout,
+    begin: int,
+    end: int,
     replace: bool = False,
     interval: int = config.WINDOW_SECONDS,
     n: int = config.TOP_N,
     tz: str = "UTC",
 ) -> DataFrame:
-    """All seven outputs for the windows of `lines` (landing lines already cut to
-    the run's windows and visibility). With `replace` (a rerun) every line of
-    the window is used, the window is staged again and its outputs replaced.
-    Returns the run's bandwidth report, computed from the written request table.
+    """All seven outputs for the windows with begin <= ctime < end of landing lines.
+
+    With `replace` (a rerun) every line of the windows is used, they are staged again and their
+    outputs replaced. Returns the run's bandwidth report, computed from the staged lines.
     """
+    first, last = (-(-t // interval) * interval for t in (begin, end))
+    lines = with_ctime(landing_lines(lines, first, last), interval)  # a range of `arrival` prunes the scan
+    if not replace:
+        lines = staged_input(lines, staged_windows, interval)
+    line_sinks.compact_window_logs(lines, None, layout.stage, interval, replace, tz)
     spark = lines.sparkSession
-    lines = with_ctime(lines, interval)
-    if replace:
-        staged_new = line_sinks.compact_window_logs(lines, staged_windows, layout.stage, interval, replace=True)
-        windows = [r[0] for r in staged_new.select("ctime").distinct().collect()]
-        input_lines = line_sinks.read_staged_sets(spark, layout.stage).where(F.col("ctime").isin(windows))
-    else:
-        visible = staged_input(lines, staged_windows, interval)
-        listed = staged_windows.select("ctime")
-        line_sinks.compact_window_logs(lines, staged_windows, layout.stage, interval)
-        windows = [r[0] for r in lines.select("ctime").distinct().collect()]
-        ours = line_sinks.read_staged_sets(spark, layout.stage).where(F.col("ctime").isin(windows))
-        # A rerun stages a listed window anew: its lines then come from that set alone.
-        own = ours.select("ctime").distinct()
-        previously_staged = visible.join(listed, "ctime", "left_semi").join(own, "ctime", "left_anti")
-        cols = ["seq", "line", "file_path", "landed_at", "arrival", "ctime"]
-        input_lines = previously_staged.select(*cols).unionByName(ours.select(*cols))
-    return produce_window_outputs(input_lines, cidr, layout, windows, replace, interval, n, tz)
-
-
-def produce_window_outputs(
-    input_lines: DataFrame,
-    cidr: DataFrame,
-    layout: OutputLayout,
-    windows: list[int],
-    replace: bool = False,
-    interval: int = config.WINDOW_SECONDS,
-    n: int = config.TOP_N,
-    tz: str = "UTC",
-) -> DataFrame:
-    """Parses the input lines of `windows` into the request table (and reject
-    counts), reads it back and writes the seven outputs. Returns the bandwidth
-    report of those windows."""
-    spark = input_lines.sparkSession
-    if not windows:
-        return bw.bandwidth_report(spark.createDataFrame([], line_sinks.REQUEST_TABLE_SCHEMA))
-    line_sinks.write_requests_and_rejects(input_lines, layout.requests, layout.rejects, interval, tz)
-    requests = line_sinks.read_request_table(spark, layout.requests).where(F.col("ctime").isin(windows))
-    write_outputs(input_lines, requests, cidr, layout, replaced=windows if replace else None, n=n, tz=tz)
-    return bw.bandwidth_report(requests)
+    windows = [w for w in line_sinks.staged_set_windows(spark, layout.stage) if first <= w < last]
+    typed = line_sinks.read_staged_sets(spark, layout.stage, windows)
+    return write_outputs(typed, cidr, layout, windows if replace else None, n=n, tz=tz)
 
 
 def last_closed_window(now: float, interval: int = config.WINDOW_SECONDS) -> int:
@@ -220,10 +202,8 @@ def window_report_run(
 ) -> DataFrame:
     """The periodic run: the last closed window at `now`, over the files landed by then."""
     ctime = last_closed_window(now, interval)
-    visible = with_ctime(lines, interval).where(
-        (F.col("ctime") == F.lit(ctime)) & (C.epoch_micros_of_utc("landed_at") <= F.lit(int(now * 1_000_000)))
-    )
-    return run_windows(visible, cidr, staged_windows, layout, interval=interval, tz=tz)
+    visible = lines.where(F.col("landed_at") <= C.utc_ntz(F.lit(now)))
+    return run_windows(visible, cidr, staged_windows, layout, ctime, ctime + interval, interval=interval, tz=tz)
 
 
 def backfill_reports(
@@ -237,8 +217,7 @@ def backfill_reports(
     tz: str = "UTC",
 ) -> DataFrame:
     """All outputs for every window with begin <= ctime < end, in one pass per output."""
-    in_range = with_ctime(lines, interval).where((F.col("ctime") >= F.lit(begin)) & (F.col("ctime") < F.lit(end)))
-    return run_windows(in_range, cidr, staged_windows, layout, interval=interval, tz=tz)
+    return run_windows(lines, cidr, staged_windows, layout, begin, end, interval=interval, tz=tz)
 
 
 def rerun_window(
@@ -252,7 +231,6 @@ def rerun_window(
 ) -> DataFrame:
     """Recomputes one window from all its landing lines, late ones included, and
     replaces it in every output. Returns the monthly bandwidth rows of the window."""
-    window_lines = with_ctime(lines, interval).where(F.col("ctime") == F.lit(ctime))
-    run_windows(window_lines, cidr, staged_windows, layout, replace=True, interval=interval, tz=tz)
+    run_windows(lines, cidr, staged_windows, layout, ctime, ctime + interval, replace=True, interval=interval, tz=tz)
     table = report_sinks.read_report_table(lines.sparkSession, layout.report("bandwidth"), "bandwidth")
     return table.where(F.col("ctime") == F.lit(ctime)).select("cid", "ctime", "edge", "edgecode", "up", "upcode")

@@ -101,25 +101,27 @@ def _existing(spark: SparkSession, globs: list[str]) -> list[str]:
     return found
 
 
-def _in_input_order(lines: DataFrame) -> DataFrame:
-    """Adds `seq`, the place of each line in the whole input.
+def in_input_order(lines: DataFrame, by: str = "arrival") -> DataFrame:
+    """Adds `seq`, the place of each line in the whole input: by the column `by`, then path, then place in the file.
+
+    Lines need `abs_path`, `block` (where their file split begins) and `row`, a rising row id.
 
     Spark reads large files first, so row ids alone don't follow the input. They do inside a
     file split, which one task reads in one go. A first read counts the lines of each split, and
-    the counts of all earlier minutes and splits give the number that a split starts from.
+    the counts of all earlier groups and splits give the number that a split starts from.
     """
     split, before = ["abs_path", "block"], (Window.unboundedPreceding, -1)
 
     def earlier(window):
         return F.coalesce(F.sum("lines").over(window.rowsBetween(*before)), F.lit(0))
 
-    splits = lines.groupBy("arrival", *split).agg(F.count(F.lit(1)).alias("lines"), F.min("row").alias("first"))
-    # One row for each minute of the range, whatever the traffic.
-    minutes = splits.groupBy("arrival").agg(F.sum("lines").alias("lines"))
-    minutes = minutes.select("arrival", earlier(Window.orderBy("arrival")).alias("minute_start"))
-    start = earlier(Window.partitionBy("arrival").orderBy(*split)) - F.col("first")
-    starts = splits.select("arrival", *split, start.alias("start")).join(minutes, "arrival")
-    starts = starts.select(*split, (F.col("start") + F.col("minute_start")).alias("start"))
+    splits = lines.groupBy(by, *split).agg(F.count(F.lit(1)).alias("lines"), F.min("row").alias("first"))
+    # One row for each minute of the range (or each landing time of a batch), whatever the traffic.
+    groups = splits.groupBy(by).agg(F.sum("lines").alias("lines"))
+    groups = groups.select(by, earlier(Window.orderBy(by)).alias("group_start"))
+    start = earlier(Window.partitionBy(by).orderBy(*split)) - F.col("first")
+    starts = splits.select(by, *split, start.alias("start")).join(groups, by)
+    starts = starts.select(*split, (F.col("start") + F.col("group_start")).alias("start"))
     return lines.join(starts, split).withColumn("seq", F.col("start") + F.col("row"))
 
 
@@ -150,7 +152,7 @@ def read_landing_files(spark: SparkSession, root: str, start: int, end: int) ->
     folder = F.regexp_extract(rel, r"^(\d{4}_\d{2}_\d{2}/\d{2}/\d{2})/", 1)
     # unix_timestamp of a TIMESTAMP_NTZ reads it as UTC, whatever the session zone.
     arrival = F.unix_timestamp(F.to_timestamp_ntz(folder, F.lit("yyyy_MM_dd/HH/mm")))
-    raw = _in_input_order(raw.withColumn("arrival", arrival.cast("bigint")))
+    raw = in_input_order(raw.withColumn("arrival", arrival.cast("bigint")))
     return raw.select(
         "seq",
         rel.alias("file_path"),
