@@ -7,10 +7,14 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cdnpulse.session import work_dir
 
 
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of a data folder."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -20,13 +24,32 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     """Write a frame to the shared work folder and read it back.
 
     This cuts the lineage, so a lost executor costs a re-read and not a recomputation,
-    and gives the next join measured sizes on both sides.
+    and gives the next join measured sizes on both sides. Shuffle files are removed
+    once the table is written, so a chain of steps needs the disk of one.
     """
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    return written(df, work_dir(df.sparkSession, name))
+
+
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Write a frame to a new folder and read it back; see `stage`."""
+    conf = df.sparkSession.conf
+    before = conf.get(CLEAN_UP, "false")
+    conf.set(CLEAN_UP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(CLEAN_UP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered_rows(docs: DataFrame, name: str) -> DataFrame:
+    """`docs` with a further column `name` that tells all rows apart, whatever their identifiers.
+
+    The numbers are written along with the rows, so they stay the same wherever they are used.
+    """
+    return stage(docs.withColumn(name, F.monotonically_increasing_id()), "numbered-rows")
+
+
 def joined_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts of an Arrow column in one array, and where each text starts (and the last ends)."""
     column = column.cast(pa.large_binary())

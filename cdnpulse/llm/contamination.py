@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdnpulse.llm.common import stage, table
+from cdnpulse.llm.common import numbered_rows, stage, table
+
+ROW = "row number of this run"
 
 WINDOW = 13
 # Benchmark tables up to this many rows are sent to every executor; larger ones are joined by a shuffle.
@@ -126,9 +128,13 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW, perce
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The rows of `docs` that stay, with all their columns: those without much benchmark text."""
-    bad = contamination(docs, items).where("contaminated").select("doc_id")
-    return docs.join(bad, "doc_id", "left_anti")
+    """The rows of `docs` that stay, with all their columns: those without much benchmark text.
+
+    Rows are told apart by numbers of their own, so identifiers may be null or shared.
+    """
+    docs = numbered_rows(docs, ROW)
+    found = contamination(docs.select(F.col(ROW).alias("doc_id"), "text"), items)
+    return docs.join(found.where("contaminated").select(F.col("doc_id").alias(ROW)), ROW, "left_anti").drop(ROW)
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

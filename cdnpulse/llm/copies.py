@@ -1,11 +1,11 @@
 """Exact duplicates by a content sort.
 
-Sampled splitters range-partition the documents by the start of their normalised text,
-an external sort puts equal texts next to each other, and comparing neighbours in full
+Sampled splitters range-partition the documents by the start of their normalised text and a hash of
+it, an external sort puts equal texts next to each other, and comparing neighbours in full
 finds the runs of equal texts. The smallest identifier of a run stays.
 
-A text that fills a large part of the table is spread over several ranges by a piece
-number taken from the identifier; the pieces of one text are then joined by its SHA-256.
+The rows of a very frequent text are dealt over as many pieces as it takes for none to hold more
+than a thousandth of the table. One row of each piece is then sorted and compared again.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from cdnpulse.llm.common import stage, table
 
 # A blank is U+0020 or U+0009 to U+000D. Single spaces stay as they are, so they need no match.
 BLANKS = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
-PIECES = 16
+PARTS = 1000  # a text in more than this part of all rows is dealt over several pieces
 
 
 def normalised(text: Column) -> Column:
@@ -25,46 +25,78 @@ def normalised(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), BLANKS, " ")
 
 
+def _runs(rows: DataFrame, keep: list[str]) -> DataFrame:
+    """Each of the rows (doc_id, text, ...) with its run of equal texts: `run_id`, `run_size`, and its `place` in the run.
+
+    `piece` is null unless the text is very frequent; then each of its pieces is a run.
+    """
+    name = F.xxhash64(normalised(F.col("text")))
+    counts = rows.groupBy(name.alias("name")).agg(F.count(F.lit(1)).alias("copies"))
+    limit = rows.count() // PARTS + 1
+    frequent = counts.where(F.col("copies") > limit).select("name", F.ceil(F.col("copies") / limit).alias("pieces"))
+    rows = rows.select(*keep, normalised(F.col("text")).alias("content")).withColumn("name", F.xxhash64("content"))
+    rows = rows.join(F.broadcast(frequent), "name", "left")  # fewer than PARTS rows
+    rows = rows.select(
+        *keep, "content", "name", F.substring("content", 1, 64).alias("head"),
+        F.pmod(F.xxhash64("doc_id"), "pieces").alias("piece"),
+    )
+    order = ["head", "name", "piece"]
+    run = Window.partitionBy(*order, "content")
+    return rows.repartitionByRange(*order).select(
+        *keep,
+        "piece",
+        "content",
+        F.min("doc_id").over(run).alias("run_id"),
+        F.count(F.lit(1)).over(run).alias("run_size"),
+        F.row_number().over(run.orderBy(F.col("doc_id").asc_nulls_last())).alias("place"),
+    )
+
+
 def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Per row its identifier, `keep_id`, `group_size`, `kept` and `text_sha256`.
 
     Null and empty texts are equal to each other. Of equal texts the smallest identifier
     stays; of rows that repeat this identifier, one is marked as kept. A null identifier
-    sorts first but never stays in place of one that is set. An empty table gives an empty
+    never stays in place of one that is set. An empty table gives an empty
     result, and other columns of `docs` play no part.
     """
-    rows = docs.select(
-        F.col(id_column).alias("doc_id"),
-        normalised(F.col(text_column)).alias("content"),
-        F.pmod(F.xxhash64(F.col(id_column)), F.lit(PIECES)).cast("int").alias("piece"),
-    ).withColumn("head", F.substring("content", 1, 64))
-    run = Window.partitionBy("head", "piece", "content")
-    runs = rows.repartitionByRange("head", "piece").select(
-        "doc_id",
-        "piece",
-        F.min("doc_id").over(run).alias("run_id"),
-        F.count(F.lit(1)).over(run).alias("run_size"),
-        F.row_number().over(run.orderBy(F.col("doc_id").asc_nulls_last())).alias("place"),
-        F.sha2("content", 256).alias("text_sha256"),
+    rows = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
+    first_of_piece = F.col("piece").isNotNull() & (F.col("place") == 1)
+    runs = _runs(rows, ["doc_id"]).select(
+        "doc_id", "piece", "run_id", "run_size", "place", F.sha2("content", 256).alias("text_sha256"),
+        F.when(first_of_piece, F.col("content")).alias("content"),
     )
     runs = stage(runs, "text-runs")
-    text = Window.partitionBy("text_sha256")  # at most one row for each piece
-    pieces = runs.where("place = 1").select(
+    text = Window.partitionBy("content")  # one row for each piece
+    pieces = runs.where("content is not null").select(
         "text_sha256",
         "piece",
         F.min("run_id").over(text).alias("keep_id"),
         F.sum("run_size").over(text).alias("group_size"),
     )
-    first = (F.col("place") == 1) & F.col("doc_id").eqNullSafe(F.col("keep_id"))
-    return runs.join(pieces, ["text_sha256", "piece"]).select(
-        "doc_id", "keep_id", "group_size", first.alias("kept"), "text_sha256"
+    joined = runs.join(F.broadcast(pieces), ["text_sha256", "piece"], "left")  # fewer than 2 * PARTS rows
+    keep_id = F.when(F.col("group_size").isNull(), F.col("run_id")).otherwise(F.col("keep_id"))
+    return joined.select(
+        "doc_id",
+        keep_id.alias("keep_id"),
+        F.coalesce("group_size", "run_size").alias("group_size"),
+        ((F.col("place") == 1) & F.col("doc_id").eqNullSafe(keep_id)).alias("kept"),
+        "text_sha256",
     )
 
 
 def drop_exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The rows of `docs` that stay, with all their columns: one for each distinct text."""
-    kept = exact_duplicates(docs, id_column, text_column).where("kept").select(F.col("doc_id").alias(id_column))
-    return docs.join(kept, id_column, "left_semi").dropDuplicates([id_column])
+    """The rows of `docs` that stay, with all their columns: one for each distinct text.
+
+    Rows travel whole through the sort, so identifiers that are null or shared lose no text.
+    """
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    rows = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"), row)
+    firsts = _runs(rows, ["doc_id", "row"]).where("place = 1")
+    firsts = stage(firsts.select("doc_id", "row", "piece", F.when(F.col("piece").isNotNull(), F.col("content")).alias("content")), "distinct-texts")
+    place = F.row_number().over(Window.partitionBy("content").orderBy(F.col("doc_id").asc_nulls_last()))
+    frequent = firsts.where("piece is not null").withColumn("place", place).where("place = 1")
+    return firsts.where("piece is null").select("row.*").union(frequent.select("row.*"))
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:

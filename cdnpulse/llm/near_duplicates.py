@@ -25,9 +25,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cdnpulse.llm.common import byte_rows, list_column, mix, stage, table
+from cdnpulse.llm.common import byte_rows, list_column, mix, numbered_rows, stage, table
 from cdnpulse.llm.words import BASE, word_names
 
+ROW = "row number of this run"
+
 SKETCH = 64
 FINE_SKETCH = 1024
 # Pairs whose estimate is this far below the threshold are not compared in full: five standard errors.
@@ -211,10 +213,14 @@ def _inverted_lists(sketches: DataFrame, size: int, percent: int) -> DataFrame:
     return _open_lists(stage(rows.drop("place", "last", "last_of_smaller"), "lists"))
 
 
-def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The rows of `docs` that stay, with all their columns: one document of each group of near duplicates."""
-    found = near_duplicates(docs, id_column, text_column)
-    return docs.join(found.where("kept").select(F.col("doc_id").alias(id_column)), id_column, "left_semi")
+def drop_near_duplicates(docs: DataFrame, text_column: str = "text") -> DataFrame:
+    """The rows of `docs` that stay, with all their columns: one document of each group of near duplicates.
+
+    Rows are told apart by numbers of their own, so identifiers may be null or shared.
+    """
+    docs = numbered_rows(docs, ROW)
+    kept = near_duplicates(docs, ROW, text_column).where("kept").select(F.col("doc_id").alias(ROW))
+    return docs.join(kept, ROW, "left_semi").drop(ROW)
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:

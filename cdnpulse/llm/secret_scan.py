@@ -3,8 +3,8 @@
 Known forms are assignments to names such as "password", access keys, and long hexadecimal
 strings. Other long tokens are tested for randomness within the alphabet of their encoding:
 are its characters equally frequent, do kinds of character alternate as in random draws, and
-are neighbours independent? Ordinary words of the corpus of about the same length, which hold
-letters only, show how random-looking text gets by itself. Among all tokens of a length class,
+are neighbours independent? Tokens of letters only, nearly all of them ordinary words, show how random-looking
+text of about the same length gets by itself: their median and quartiles, which the few secrets among them hardly move. Among all tokens of a length class,
 the most random-looking ones are reported as long as the expected share of false reports
 stays below a rate (the Benjamini-Hochberg rule).
 """
@@ -23,6 +23,7 @@ KINDS = ["assign", "access", "hex", "random"]  # the order of spans with one sta
 TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
 FALSE_RATE = 0.01
 BINS = 400  # of z scores from 0 to 20
+BLOCK = 64  # matches
 
 
 def _matches(text: Column, pattern: str, group: int = 0) -> Column:
@@ -35,12 +36,24 @@ def _matches(text: Column, pattern: str, group: int = 0) -> Column:
     rows = F.arrays_zip(found.alias("value"), parts.alias("part"), F.slice(gaps, 1, F.size(found)).alias("gap"))
     none = F.array().cast("array<struct<start:int,end:int,value:string,part:string>>")
 
-    def add(done: Column, x: Column) -> Column:
-        start = F.coalesce(F.try_element_at(done, F.lit(-1)).end, F.lit(0)) + F.length(x.gap)
-        row = F.struct(start.alias("start"), (start + F.length(x.value)).alias("end"), x.value.alias("value"), x.part.alias("part"))
-        return F.concat(done, F.array(row))
+    last = lambda done: F.try_element_at(done, F.lit(-1))
 
-    return F.when(F.size(found) == 0, none).otherwise(F.aggregate(rows, none, add))
+    def placed(block: Column, before: Column) -> Column:
+        def add(done: Column, x: Column) -> Column:
+            start = F.coalesce(last(done).end, before) + F.length(x.gap)
+            row = F.struct(start.alias("start"), (start + F.length(x.value)).alias("end"), x.value.alias("value"), x.part.alias("part"))
+            return F.concat(done, F.array(row))
+
+        return F.aggregate(block, none, add)
+
+    # An array is copied whenever it grows, so matches are placed in blocks, which then only grow to BLOCK.
+    starts = F.sequence(F.lit(1), F.size(found), F.lit(BLOCK))
+    blocks = F.aggregate(
+        starts,
+        F.array().cast("array<array<struct<start:int,end:int,value:string,part:string>>>"),
+        lambda done, at: F.concat(done, F.array(placed(F.slice(rows, at, BLOCK), F.coalesce(last(last(done)).end, F.lit(0))))),
+    )
+    return F.when(F.size(found) == 0, none).when(F.size(found) <= BLOCK, placed(rows, F.lit(0))).otherwise(F.flatten(blocks))
 
 
 def _randomness(token: Column) -> Column:
@@ -71,14 +84,16 @@ def _random_tokens(tokens: DataFrame, rate: float) -> DataFrame:
     tokens = tokens.withColumn("score", -F.log(_randomness(F.col("value")) + 0.1))
     tokens = tokens.withColumn("class", F.floor(F.log2(F.length("value") / 20.0) * 2)).withColumn("plain", F.col("value").rlike("^[A-Za-z]+$"))
     tokens = stage(tokens, "tokens")
-    text = tokens.where("plain").groupBy("class").agg(F.avg("score").alias("mean"), F.stddev_pop("score").alias("spread"), F.count(F.lit(1)).alias("n"))
+    quartiles = F.percentile_approx("score", [0.25, 0.5, 0.75], 1000)
+    middle = [quartiles[1].alias("mean"), ((quartiles[2] - quartiles[0]) / 1.349).alias("spread")]  # as of a normal distribution
+    text = tokens.where("plain").groupBy("class").agg(*middle, F.count(F.lit(1)).alias("n"))
     # Classes with few words lean on what all words show.
-    every = tokens.where("plain").agg(F.avg("score").alias("all_mean"), F.stddev_pop("score").alias("all_spread")).first()
-    mean, spread = (every.all_mean, max(every.all_spread, 0.1)) if every.all_mean is not None else (-1.5, 0.5)
+    every = tokens.where("plain").agg(*middle).first()
+    mean, spread = (every["mean"], max(every.spread, 0.1)) if every["mean"] is not None else (-1.5, 0.5)
     weight = F.coalesce("n", F.lit(0)) / (F.coalesce("n", F.lit(0)) + 30)
     own = lambda name, other: weight * F.coalesce(name, F.lit(0.0)) + (1 - weight) * other
     z = (F.col("score") - own("mean", mean)) / F.greatest(own("spread", spread), F.lit(0.1))
-    rated = tokens.join(F.broadcast(text), "class", "left").where("not plain")  # some twenty length classes
+    rated = tokens.join(F.broadcast(text), "class", "left")  # some twenty length classes
     rated = rated.withColumn("bin", F.floor(F.greatest(F.least(z, F.lit(19.99)), F.lit(0.0)) * BINS / 20))
     bins = rated.groupBy("class", "bin").agg(F.count(F.lit(1)).alias("n"))
     above = Window.partitionBy("class").orderBy(F.desc("bin"))

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,9 +22,9 @@ from cdnpulse.llm.common import byte_rows, stage, table
 from cdnpulse.llm.words import word_names
 
 SAMPLE = 20_000  # labelled documents to learn from, at most
-VOCABULARY = 200_000  # words, and word beginnings, that the model holds at most
 PRIOR = 5.0  # a word's prior counts as so many occurrences
 BEGINNING = 4  # bytes
+ECHO = 5  # words
 DRIFT = 0.3  # taken off each word's score, so that clean text sums to less than nothing
 CHANCE = 0.01  # passages expected by chance below this number are significant
 
@@ -42,8 +43,7 @@ class Model:
     weights: tuple[float, float, float] = (0.0, 0.0, 0.0)
 
     def scores(self, text: np.ndarray) -> np.ndarray:
-        """The score of each word of a text. A repeated word is no new evidence: only its first
-        occurrence can speak for toxicity."""
+        """The score of each word of a text. A word said again within `ECHO` words is no new evidence for toxicity."""
         names, beginnings = word_names(text, _SEPARATOR, (BEGINNING,))
         out = np.zeros(len(names))
         for keys, known, values in (
@@ -53,8 +53,10 @@ class Model:
             if len(known):
                 at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
                 out = np.where(known[at] == keys, values[at], out)
-        again = np.ones(len(names), bool)
-        again[np.unique(names, return_index=True)[1]] = False
+        order = np.argsort(names, kind="stable")
+        echo = (np.diff(names[order]) == 0) & (np.diff(order) < ECHO)
+        again = np.zeros(len(names), bool)
+        again[order[1:][echo]] = True
         return np.where(again, np.minimum(out, 0), out) - DRIFT
 
     def evidence(self, text: np.ndarray) -> tuple[float, float, list[tuple[int, int, float]]]:
@@ -151,7 +153,7 @@ def fit(labelled: DataFrame) -> Model:
     share = sizes[1] / (sizes[0] + sizes[1])
     counts = stage(_word_counts(first), "word-counts").where("toxic + clean >= 3")
     tables = [
-        counts.where(F.col("kind") == kind).orderBy(F.desc(F.col("toxic") + F.col("clean")), "name").limit(VOCABULARY).toArrow()
+        counts.where(F.col("kind") == kind).toArrow()
         for kind in (1, 0)
     ]
     tables = [t.take(np.argsort(t["name"].to_numpy().view(np.uint64))) for t in tables]
@@ -213,10 +215,19 @@ def score_documents(docs: DataFrame, model: Model, id_column: str = "doc_id", te
     return rows.mapInArrow(read, f"doc_id {kind}, score double, predicted int, {passages}")
 
 
-def drop_toxic(docs: DataFrame, model: Model, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The rows of `docs` that stay, with all their columns: those that the model doesn't call toxic."""
-    found = score_documents(docs, model, id_column, text_column).where("predicted = 1")
-    return docs.join(found.select(F.col("doc_id").alias(id_column)), id_column, "left_anti")
+def drop_toxic(docs: DataFrame, model: Model, text_column: str = "text") -> DataFrame:
+    """The rows of `docs` that stay, with all their columns: those that the model doesn't call toxic.
+
+    Each row is judged where it is read, so identifiers play no part.
+    """
+    at = docs.columns.index(text_column)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = pc.fill_null(batch.column(at), "")
+            yield batch.filter(pa.array([model.probability(*model.evidence(x)[:2]) < 0.5 for x in byte_rows(texts)], pa.bool_()))
+
+    return docs.mapInArrow(read, docs.schema)
 
 
 def held_out(doc_id: Column) -> Column:
