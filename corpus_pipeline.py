@@ -1,16 +1,20 @@
 """From raw documents to training tokens in five stages.
 
-Each stage works on what the one before it kept, as a table in the shared work folder, so an
-interrupted run loses one stage at most. All stages but the last return the columns of
-`documents`.
+Each stage works on what the one before it kept, as a table in a work folder. A run that names
+its folder can be started again after an interruption: it goes on behind the last finished
+stage. All stages but the last return the columns of `documents`. Identifiers may be null or shared; rows count.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cdnpulse.llm import byte_pairs, contamination, copies, near_duplicates, toxicity
-from cdnpulse.llm.common import stage, table
+from cdnpulse.llm.common import table, written
+from cdnpulse.session import work_dir
+from cdnpulse.sinks.storage import exists, file_names
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -48,9 +52,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages in order over the `documents` of a data folder."""
+def run(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """All stages in order over the `documents` of a data folder.
+
+    `work` is a folder that all machines share, for the tables between the stages. Stages that it
+    holds already are not run again; by default every run has a new one.
+    """
+    work = work or work_dir(spark, "corpus-pipeline")
     docs = table(spark, folder, "documents")
-    for name, step in STAGES[:-1]:
-        docs = stage(step(spark, docs, folder), name.replace(" ", "-"))
+    for number, (name, step) in enumerate(STAGES[:-1]):
+        path = f"{work}/{number}-{name.replace(' ', '-')}"
+        done = [attempt for attempt in file_names(spark, path) if exists(spark, f"{path}/{attempt}/_SUCCESS")]
+        if done:
+            docs = spark.read.schema(docs.schema).parquet(f"{path}/{done[0]}")
+        else:
+            docs = written(step(spark, docs, folder), f"{path}/{uuid.uuid4().hex[:12]}")
     return STAGES[-1][1](spark, docs, folder)
