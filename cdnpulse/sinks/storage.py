@@ -76,3 +76,9 @@ def delete_file(spark: SparkSession, path: str) -> None:
     """Deletes one file; for files that the caller wrote itself."""
     fs, p = _fs_path(spark, path)
     fs.delete(p, False)
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Deletes a folder with all it holds; for folders that the caller made itself in this run."""
+    fs, p = _fs_path(spark, path)
+    fs.delete(p, True)
