@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdnpulse.session import work_dir
+from cdnpulse.sinks.storage import delete_folder
 
 
 CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -27,7 +29,32 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     and gives the next join measured sizes on both sides. Shuffle files are removed
     once the table is written, so a chain of steps needs the disk of one.
     """
-    return written(df, work_dir(df.sparkSession, name))
+    path = work_dir(df.sparkSession, name)
+    if _staged:
+        _staged[-1].append(path)
+    return written(df, path)
+
+
+_staged: list[list[str]] = []  # the tables that each running `tidy` function has staged
+
+
+def tidy(function: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Stages the frame that a function returns, and removes all tables that it has staged on the way."""
+
+    @wraps(function)
+    def run(*args, **options) -> DataFrame:
+        _staged.append([])
+        try:
+            result = stage(function(*args, **options), function.__name__)
+        finally:
+            made = _staged.pop()
+        for path in made[:-1]:
+            delete_folder(result.sparkSession, path)
+        if _staged:
+            _staged[-1].append(made[-1])
+        return result
+
+    return run
 
 
 def written(df: DataFrame, path: str) -> DataFrame:

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cdnpulse.llm.common import byte_rows, list_column, mix, numbered_rows, stage, table
+from cdnpulse.llm.common import byte_rows, list_column, mix, numbered_rows, stage, table, tidy
 from cdnpulse.llm.words import BASE, word_names
 
 ROW = "row number of this run"
@@ -116,6 +116,7 @@ def _compared(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, percent: i
     return both(near, sets).where(_similar(common, F.size("names_a"), F.size("names_b"), percent)).select("a", "b")
 
 
+@tidy
 def near_duplicates(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", width: int = 5, percent: int = 80
 ) -> DataFrame:

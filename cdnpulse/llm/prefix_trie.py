@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cdnpulse.llm.common import stage
+from cdnpulse.llm.common import stage, tidy
 
 COLUMNS = 4  # turns of a row
 CHUNK = 1 << 16  # identifiers that are joined to one text at once
@@ -140,6 +140,7 @@ def _with_parents(nodes: DataFrame) -> DataFrame:
     return known.where(alone).unionByName(rest)
 
 
+@tidy
 def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, columns: int = COLUMNS) -> DataFrame:
     """One row for each distinct opening of the conversations in `turns` (conv_id, turn, role, text).
 

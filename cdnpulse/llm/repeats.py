@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdnpulse.llm.common import byte_rows, joined_bytes, mix, stage, table
+from cdnpulse.llm.common import byte_rows, joined_bytes, mix, stage, table, tidy
 from cdnpulse.llm.words import BASE
 
 LENGTH = 100  # bytes; a multiple of 10, 20 at least
@@ -177,6 +177,7 @@ def _repeated(rows: DataFrame, anchors: DataFrame, name: str) -> DataFrame:
     return rows.join(stage(anchors, name), "anchor", "left_semi")
 
 
+@tidy
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """doc_id and `spans`, an array of start and end: bytes in strings of `length` that start earlier.
 
@@ -197,7 +198,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     end = (start + F.col("place") % length + length).cast("int")
     marks = later.select("doc_id", "place").union(single.select("doc_id", "place"))
     marks = marks.select("doc_id", F.struct(start.alias("start"), end.alias("end")).alias("span"))
-    return stage(marks.groupBy("doc_id").agg(F.collect_list("span").alias("spans")), "repeated-spans")
+    return marks.groupBy("doc_id").agg(F.collect_list("span").alias("spans"))
 
 
 def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = LENGTH) -> DataFrame:

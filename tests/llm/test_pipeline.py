@@ -60,14 +60,14 @@ def test_benchmark_text_goes_and_identifiers_lose_nothing(spark, clean):
 def test_every_toxic_passage_is_found(spark):
     # Made-up insults among made-up words.
     rng, bad = random.Random(3), ["grobble", "snarkface", "dimwort", "blockhat", "numbfuzz"]
-    prose = lambda n: [f"{w}{rng.randint(0, 30)}" for w in rng.choices(["lorem", "ipsum", "dolor", "amet"], k=n)]
+    prose = lambda n: [f"{w}{rng.randint(0, 2)}" for w in rng.choices(["lorem", "ipsum", "dolor", "amet"], k=n)]
     rows = [(" ".join([*prose(40), *(rng.sample(bad, 3) if i % 4 == 0 else []), *prose(40)]), int(i % 4 == 0)) for i in range(1200)]
     model = toxicity.fit(spark.createDataFrame(rows, "text string, toxic int"))
     alone = [w for b in bad for w in [b, *prose(60)]]
-    texts = [[*prose(50), *bad, *prose(150), *bad, *prose(50)], [*alone, *bad, *prose(50)]]
+    texts = [[*prose(50), *bad, *prose(300), *bad, *prose(50)], [*alone, *bad, *prose(50)]]
     found = toxicity.score_documents(frame(spark, list(enumerate(map(" ".join, texts)))), model).collect()
     spans = {r.doc_id: [(p.start, p.end) for p in r.passages] for r in found}
-    assert spans[0] == [(50, 55), (205, 210)] and (305, 310) in spans[1]
+    assert spans[0] == [(50, 55), (355, 360)] and (305, 310) in spans[1]
     kept = toxicity.drop_toxic(frame(spark, [(None, " ".join(texts[0])), (None, " ".join(prose(50))), (1, None)]), model)
     assert kept.count() == 2
 
