@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import wraps
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -32,9 +33,17 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     path = work_dir(df.sparkSession, name)
     if _staged:
         _staged[-1].append(path)
-    return written(df, path)
+    table = written(df, path)
+    _paths[table] = path
+    return table
 
 
+def discard(table: DataFrame) -> None:
+    """Removes a table that `stage` returned in this run and that nothing will read again."""
+    delete_folder(table.sparkSession, _paths.pop(table))
+
+
+_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _staged: list[list[str]] = []  # the tables that each running `tidy` function has staged
 
 

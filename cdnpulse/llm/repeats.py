@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdnpulse.llm.common import byte_rows, joined_bytes, mix, stage, table, tidy
+from cdnpulse.llm.common import byte_rows, discard, joined_bytes, mix, stage, table, tidy
 from cdnpulse.llm.words import BASE
 
 LENGTH = 100  # bytes; a multiple of 10, 20 at least
@@ -186,6 +186,8 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     anchors = _read_runs(docs, length, anchors_only=True)
     shared = stage(_repeated(_read_runs(docs, length), anchors, "repeated-anchors"), "shared-runs")
     first, later = _later(shared, ["anchor", "run"], "first-runs")
+    later = stage(later.select("doc_id", "place"), "later-runs")
+    discard(shared)  # the largest table of all steps
     mixed = first.groupBy("anchor").agg(F.count(F.lit(1)).alias("runs")).where("runs > 1").select("anchor")
     edges = first.join(stage(mixed, "edge-anchors"), "anchor", "left_semi").select("first.*")
     longer = stage(_edge_runs(docs, edges, length), "edge-runs")
