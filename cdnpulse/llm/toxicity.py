@@ -14,13 +14,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdnpulse.llm.common import byte_rows, stage, table
+from cdnpulse.llm.common import byte_rows, numbered_rows, stage, table
 from cdnpulse.llm.words import word_names
 
+ROW = "row number of this run"
 SAMPLE = 20_000  # labelled documents to learn from, at most
 PRIOR = 5.0  # a word's prior counts as so many occurrences
 BEGINNING = 4  # bytes
@@ -218,16 +218,11 @@ def score_documents(docs: DataFrame, model: Model, id_column: str = "doc_id", te
 def drop_toxic(docs: DataFrame, model: Model, text_column: str = "text") -> DataFrame:
     """The rows of `docs` that stay, with all their columns: those that the model doesn't call toxic.
 
-    Each row is judged where it is read, so identifiers play no part.
+    Rows are told apart by numbers of their own, so identifiers may be null or shared.
     """
-    at = docs.columns.index(text_column)
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = pc.fill_null(batch.column(at), "")
-            yield batch.filter(pa.array([model.probability(*model.evidence(x)[:2]) < 0.5 for x in byte_rows(texts)], pa.bool_()))
-
-    return docs.mapInArrow(read, docs.schema)
+    docs = numbered_rows(docs, ROW)
+    found = score_documents(docs, model, ROW, text_column).where("predicted = 1").select(F.col("doc_id").alias(ROW))
+    return docs.join(found, ROW, "left_anti").drop(ROW)
 
 
 def held_out(doc_id: Column) -> Column:
