@@ -1,6 +1,7 @@
 """The physical plans have the shape the design relies on."""
 
 from cdnpulse.jobs import analytics, traffic
+from cdnpulse.sources.landing import read_landing_files
 
 
 def plan_of(df):
@@ -37,3 +38,11 @@ def test_no_python_in_the_hot_path(spark, sf_dir):
     for job in (traffic.bandwidth_report, analytics.top_url_report, analytics.size_report, analytics.ip_area_report):
         text = job(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+
+
+def test_lines_of_few_files_are_numbered_without_moving_them(spark, tmp_path):
+    folder = tmp_path / "2024_03_31" / "21" / "05"
+    folder.mkdir(parents=True)
+    (folder / "node.log").write_text("made up\nfor the test\n")
+    text = read_landing_files(spark, str(tmp_path), 1711918800, 1711922400)._jdf.queryExecution().optimizedPlan().toString()
+    assert "rightHint=(strategy=broadcast)" in text
