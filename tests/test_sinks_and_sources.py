@@ -87,6 +87,21 @@ def test_compaction_skips_staged_windows_and_stages_once(spark):
     assert line_sinks.compact_window_logs(lines, staged, path).count() == 0
 
 
+def test_compaction_moves_lines_before_it_parses_them(spark, monkeypatch):
+    """Parsed fields repeat the text of their line, so moving them along would double what is shuffled."""
+    path, plans, parse = fresh("stage"), [], line_sinks.staged_lines
+
+    def staged_lines(lines, interval):
+        plans.append(lines._jdf.queryExecution().optimizedPlan().toString())
+        return parse(lines, interval)
+
+    monkeypatch.setattr(line_sinks, "staged_lines", staged_lines)
+    t = datetime.datetime(2024, 4, 1, 0, 1)
+    line_sinks.compact_window_logs(landing_rows(spark, [(1, "p.log", 1711929600, t, "a")]), None, path)
+    assert [plan.startswith("RebalancePartitions") for plan in plans] == [True]
+    assert all(name.endswith(".zstd.parquet") for name in os.listdir(f"{path}/sets/ctime=1711929600") if name.startswith("part"))
+
+
 def test_request_table_rerun_gives_same_rows(spark):
     path = fresh("requests")
     t = datetime.datetime(2024, 4, 1, 0, 1)
