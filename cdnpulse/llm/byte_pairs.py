@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdnpulse.llm.common import table
+from cdnpulse.llm.common import TEXTS_AT_ONCE, stage, table
 
 # The split pattern that belongs to the vocabulary: contractions, words, numbers, other signs, blanks.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -87,7 +87,7 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
-                tokens = [np.frombuffer(x.as_buffer(), "<u4").tolist() if x.is_valid else [] for x in part.column(1)]
+                tokens = (np.frombuffer(x.as_buffer(), "<u4").tolist() if x.is_valid else [] for x in part.column(1))
                 decoded = pa.array([b"".join(map(pieces.__getitem__, x)) for x in tokens], pa.binary())
                 yield pa.RecordBatch.from_arrays([*part.columns, decoded], ["doc_id", "tokens", "decoded"])
 
@@ -101,12 +101,13 @@ def vocabulary_path(folder: str | None = None, name: str = "byte_bpe_multi_50k.t
 
 def round_trip(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Per document: doc_id, n_tokens, and digests of its tokens and of the text decoded from them."""
-    return decode(encode(docs, ranks), ranks).select(
+    digests = decode(encode(docs, ranks), ranks).select(
         "doc_id",
         (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
         F.sha2("tokens", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+    return stage(digests, "token-digests", TEXTS_AT_ONCE)
 
 
 def tokenised_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cdnpulse.llm.common import byte_rows, list_column, mix, numbered_rows, stage, table, tidy
+from cdnpulse.llm.common import TEXTS_AT_ONCE, byte_rows, list_column, mix, numbered_rows, stage, table, tidy
 from cdnpulse.llm.words import BASE, word_names
 
 ROW = "row number of this run"
@@ -128,7 +128,7 @@ def near_duplicates(
     Rows that repeat an identifier repeat in the result. Rows without an identifier are left out.
     """
     docs = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")).where("doc_id is not null")
-    read = stage(_sets(docs, width, SKETCH), "sketches")
+    read = stage(_sets(docs, width, SKETCH), "sketches", TEXTS_AT_ONCE)
     # Equal sets are one class, named by its smallest document; only classes are compared.
     same = ["name_a", "name_b", "n_shingles"]
     classes = stage(read.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("class_id")), "classes")
@@ -138,7 +138,7 @@ def near_duplicates(
 
     wanted = stage(_inverted_lists(sketches, SKETCH, percent).select("doc_id").distinct(), "candidates")
     sets = docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    sets = stage(_sets(sets, width, None).select("doc_id", "n_shingles", "names"), "shingle-sets")
+    sets = stage(_sets(sets, width, None).select("doc_id", "n_shingles", "names"), "shingle-sets", TEXTS_AT_ONCE)
     lists = _inverted_lists(sets.withColumn("names", F.slice("names", 1, FINE_SKETCH)), FINE_SKETCH, percent)
     names, sets = sketches.select("doc_id", "names"), sets.select("doc_id", "names")
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdnpulse.llm.common import byte_rows, numbered_rows, stage, table
+from cdnpulse.llm.common import TEXTS_AT_ONCE, byte_rows, numbered_rows, stage, table
 from cdnpulse.llm.words import word_names
 
 ROW = "row number of this run"
@@ -151,7 +151,7 @@ def fit(labelled: DataFrame) -> Model:
     if not sizes.get(0) or not sizes.get(1):
         return Model(*(np.empty(0, t) for t in (np.uint64, float, np.uint64, float)))
     share = sizes[1] / (sizes[0] + sizes[1])
-    counts = stage(_word_counts(first), "word-counts").where("toxic + clean >= 3")
+    counts = stage(_word_counts(first), "word-counts", TEXTS_AT_ONCE).where("toxic + clean >= 3")
     tables = [
         counts.where(F.col("kind") == kind).toArrow()
         for kind in (1, 0)
@@ -222,7 +222,7 @@ def drop_toxic(docs: DataFrame, model: Model, text_column: str = "text") -> Data
     """
     docs = numbered_rows(docs, ROW)
     found = score_documents(docs, model, ROW, text_column).where("predicted = 1").select(F.col("doc_id").alias(ROW))
-    return docs.join(found, ROW, "left_anti").drop(ROW)
+    return docs.join(stage(found, "toxic-rows", TEXTS_AT_ONCE), ROW, "left_anti").drop(ROW)
 
 
 def held_out(doc_id: Column) -> Column:

@@ -3,10 +3,11 @@
 import os
 import random
 
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from cdnpulse.llm import contamination, copies, near_duplicates, secret_scan, toxicity
+from cdnpulse.llm import byte_pairs, common, contamination, copies, near_duplicates, secret_scan, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, content string, row int"  # the last two clash with inner names
 
@@ -83,6 +84,22 @@ def test_random_letters_are_secrets_and_long_texts_are_quick(spark):
     assert found[101] == [(0, i * 16, i * 16 + 13) for i in range(3000)]
 
 
+def test_texts_are_handed_to_python_in_small_batches(spark, monkeypatch):
+    def sizes(docs, ranks):
+        """The number of rows of each batch in place of an identifier."""
+        def read(batches):
+            for batch in batches:
+                yield pa.RecordBatch.from_pydict({"doc_id": [len(batch)], "tokens": [b""]})
+
+        return docs.mapInArrow(read, "doc_id long, tokens binary")
+
+    monkeypatch.setattr(byte_pairs, "encode", sizes)
+    before = spark.conf.get(common.AT_ONCE)
+    seen = [r.doc_id for r in byte_pairs.round_trip(spark.range(0, 3000, 1, 1), {}).collect()]
+    assert sum(seen) == 3000 and max(seen) <= common.TEXTS_AT_ONCE
+    assert spark.conf.get(common.AT_ONCE) == before
+
+
 def test_the_pipeline_goes_on_behind_finished_stages(spark, sf_dir, tmp_path, monkeypatch):
     first = sorted(map(tuple, corpus_pipeline.run(spark, sf_dir, str(tmp_path)).collect()))
     assert len(os.listdir(tmp_path)) == 4 and 0 < len(first) < spark.read.parquet(f"{sf_dir}/documents.parquet").count()
