@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdnpulse.llm.common import numbered_rows, stage, table
+from cdnpulse.llm.common import stage, table, text_digest, tidy
 
-ROW = "row number of this run"
+DIGEST = "digest of the text"
 
 WINDOW = 13
 # Benchmark tables up to this many rows are sent to every executor; larger ones are joined by a shuffle.
@@ -127,14 +127,20 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW, perce
     )
 
 
+@tidy
+def contaminated_texts(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """The digests of the texts in `docs` (DIGEST, text) with much text of `items`."""
+    found = contamination(docs.select(F.col(DIGEST).alias("doc_id"), "text"), items)
+    return found.where("contaminated").select(F.col("doc_id").alias(DIGEST))
+
+
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The rows of `docs` that stay, with all their columns: those without much benchmark text.
 
-    Rows are told apart by numbers of their own, so identifiers may be null or shared.
+    Texts are dropped and not identifiers, which may be null or shared.
     """
-    docs = numbered_rows(docs, ROW)
-    found = contamination(docs.select(F.col(ROW).alias("doc_id"), "text"), items)
-    return docs.join(found.where("contaminated").select(F.col("doc_id").alias(ROW)), ROW, "left_anti").drop(ROW)
+    docs = docs.withColumn(DIGEST, text_digest(F.col("text")))
+    return docs.join(contaminated_texts(docs, items), DIGEST, "left_anti").drop(DIGEST)
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,17 +25,21 @@ def normalised(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), BLANKS, " ")
 
 
-def _runs(rows: DataFrame, keep: list[str]) -> DataFrame:
+def _frequent_names(rows: DataFrame) -> DataFrame:
+    """The hashes of very frequent texts (`name`), and over how many `pieces` to deal each; fewer than PARTS rows."""
+    name = F.xxhash64(normalised(F.col("text")))
+    counts = rows.groupBy(name.alias("name")).agg(F.count(F.lit(1)).alias("copies"))
+    limit = rows.count() // PARTS + 1
+    return counts.where(F.col("copies") > limit).select("name", F.ceil(F.col("copies") / limit).alias("pieces"))
+
+
+def _runs(rows: DataFrame, keep: list[str], frequent: DataFrame) -> DataFrame:
     """Each of the rows (doc_id, text, ...) with its run of equal texts: `run_id`, `run_size`, and its `place` in the run.
 
     `piece` is null unless the text is very frequent; then each of its pieces is a run.
     """
-    name = F.xxhash64(normalised(F.col("text")))
-    counts = rows.groupBy(name.alias("name")).agg(F.count(F.lit(1)).alias("copies"))
-    limit = rows.count() // PARTS + 1
-    frequent = counts.where(F.col("copies") > limit).select("name", F.ceil(F.col("copies") / limit).alias("pieces"))
     rows = rows.select(*keep, normalised(F.col("text")).alias("content")).withColumn("name", F.xxhash64("content"))
-    rows = rows.join(F.broadcast(frequent), "name", "left")  # fewer than PARTS rows
+    rows = rows.join(F.broadcast(frequent), "name", "left")
     rows = rows.select(
         *keep, "content", "name", F.substring("content", 1, 64).alias("head"),
         F.pmod(F.xxhash64("doc_id"), "pieces").alias("piece"),
@@ -62,7 +66,7 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
     """
     rows = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     first_of_piece = F.col("piece").isNotNull() & (F.col("place") == 1)
-    runs = _runs(rows, ["doc_id"]).select(
+    runs = _runs(rows, ["doc_id"], _frequent_names(rows)).select(
         "doc_id", "piece", "run_id", "run_size", "place", F.sha2("content", 256).alias("text_sha256"),
         F.when(first_of_piece, F.col("content")).alias("content"),
     )
@@ -88,15 +92,19 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
 def drop_exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The rows of `docs` that stay, with all their columns: one for each distinct text.
 
-    Rows travel whole through the sort, so identifiers that are null or shared lose no text.
+    Rows travel whole through the sort, so identifiers that are null or shared lose no text. Of a very
+    frequent text, each task sends on one row.
     """
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
     rows = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"), row)
-    firsts = _runs(rows, ["doc_id", "row"]).where("place = 1")
-    firsts = stage(firsts.select("doc_id", "row", "piece", F.when(F.col("piece").isNotNull(), F.col("content")).alias("content")), "distinct-texts")
-    place = F.row_number().over(Window.partitionBy("content").orderBy(F.col("doc_id").asc_nulls_last()))
-    frequent = firsts.where("piece is not null").withColumn("place", place).where("place = 1")
-    return firsts.where("piece is null").select("row.*").union(frequent.select("row.*"))
+    frequent = stage(_frequent_names(rows), "frequent-texts")
+    firsts = _runs(rows, ["doc_id", "row"], frequent).where("piece is null and place = 1").select("row.*")
+    if frequent.isEmpty():
+        return firsts
+    content = normalised(F.col("text"))
+    copies = rows.withColumn("name", F.xxhash64(content)).join(F.broadcast(frequent), "name", "left_semi")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id")
+    return firsts.union(copies.groupBy(content).agg(F.min_by("row", order).alias("row")).select("row.*"))
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -220,8 +220,8 @@ def drop_near_duplicates(docs: DataFrame, text_column: str = "text") -> DataFram
     Rows are told apart by numbers of their own, so identifiers may be null or shared.
     """
     docs = numbered_rows(docs, ROW)
-    kept = near_duplicates(docs, ROW, text_column).where("kept").select(F.col("doc_id").alias(ROW))
-    return docs.join(kept, ROW, "left_semi").drop(ROW)
+    dropped = near_duplicates(docs, ROW, text_column).where("not kept").select(F.col("doc_id").alias(ROW))
+    return docs.join(stage(dropped, "near-copies"), ROW, "left_anti").drop(ROW)  # fewer rows than stay
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:

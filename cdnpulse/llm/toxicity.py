@@ -17,10 +17,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdnpulse.llm.common import TEXTS_AT_ONCE, byte_rows, numbered_rows, stage, table
+from cdnpulse.llm.common import TEXTS_AT_ONCE, byte_rows, stage, table, text_digest
 from cdnpulse.llm.words import word_names
 
-ROW = "row number of this run"
+DIGEST = "digest of the text"
 SAMPLE = 20_000  # labelled documents to learn from, at most
 PRIOR = 5.0  # a word's prior counts as so many occurrences
 BEGINNING = 4  # bytes
@@ -218,11 +218,11 @@ def score_documents(docs: DataFrame, model: Model, id_column: str = "doc_id", te
 def drop_toxic(docs: DataFrame, model: Model, text_column: str = "text") -> DataFrame:
     """The rows of `docs` that stay, with all their columns: those that the model doesn't call toxic.
 
-    Rows are told apart by numbers of their own, so identifiers may be null or shared.
+    Equal texts have equal scores, so texts are dropped and not identifiers, which may be null or shared.
     """
-    docs = numbered_rows(docs, ROW)
-    found = score_documents(docs, model, ROW, text_column).where("predicted = 1").select(F.col("doc_id").alias(ROW))
-    return docs.join(stage(found, "toxic-rows", TEXTS_AT_ONCE), ROW, "left_anti").drop(ROW)
+    docs = docs.withColumn(DIGEST, text_digest(F.col(text_column)))
+    found = score_documents(docs, model, DIGEST, text_column).where("predicted = 1").select(F.col("doc_id").alias(DIGEST))
+    return docs.join(stage(found, "toxic-texts", TEXTS_AT_ONCE), DIGEST, "left_anti").drop(DIGEST)
 
 
 def held_out(doc_id: Column) -> Column:

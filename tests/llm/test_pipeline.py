@@ -58,6 +58,22 @@ def test_benchmark_text_goes_and_identifiers_lose_nothing(spark, clean):
     assert texts_of(contamination.drop_contaminated(frame(spark, rows), items)) == sorted([clean[1], clean[2], ""])
 
 
+def test_filters_by_text_leave_no_copy_of_the_table(spark, clean, tmp_path, monkeypatch):
+    monkeypatch.setattr(common, "work_dir", lambda _, name: str(tmp_path / f"{name}-{len(os.listdir(tmp_path))}"))
+    rng = random.Random(4)  # made-up letters that don't compress
+    docs = frame(spark, [(i, "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=20_000))) for i in range(50)])
+    items = spark.createDataFrame([("a", clean[0])], "item_id string, text string")
+    model = toxicity.fit(spark.createDataFrame([], "text string, toxic int"))
+    model.weights = (-1.0, 0.0, 0.0)
+    for kept in (
+        toxicity.drop_toxic(docs, model),
+        copies.drop_exact_duplicates(docs),
+        contamination.drop_contaminated(docs, items),
+    ):
+        left = sum(os.path.getsize(os.path.join(at, name)) for at, _, names in os.walk(tmp_path) for name in names)
+        assert left < 100_000 and kept.count() == 50  # bytes, of 600,000 for the table
+
+
 def test_every_toxic_passage_is_found(spark):
     # Made-up insults among made-up words.
     rng, bad = random.Random(3), ["grobble", "snarkface", "dimwort", "blockhat", "numbfuzz"]
