@@ -10,8 +10,11 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from heapq import heapify, heappop, heappush
+from itertools import pairwise
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +27,7 @@ from cdnpulse.llm.common import TEXTS_AT_ONCE, stage, table
 # The split pattern that belongs to the vocabulary: contractions, words, numbers, other signs, blanks.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 KNOWN_PIECES = 200_000  # distinct pieces that a task remembers
+SHORT = 64  # bytes; up to this length a piece merges faster without a heap
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -32,10 +36,49 @@ def load_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
 
 
+def splitter() -> Callable[[str], list[str]]:
+    """A function that splits a text by `PATTERN`.
+
+    Python's own `re` is more than twice as fast as `regex` but knows no classes such as letters. So the characters
+    of each class are spelt out, up to U+FFFF; `regex` itself splits the texts with characters beyond.
+    """
+    every = "".join(map(chr, range(0x10000)))
+
+    def members(name: str) -> str:
+        runs = (m.span() for m in regex.finditer(name + "+", every))
+        return "".join(f"\\u{a:04x}-\\u{b - 1:04x}" for a, b in runs)
+
+    letter, number, blank = map(members, (r"\p{L}", r"\p{N}", r"\s"))
+    spelt = PATTERN.replace(r"[^\s\p{L}\p{N}]", f"[^{blank}{letter}{number}]").replace(r"\S", f"[^{blank}]")
+    spelt = spelt.replace(r"\p{L}", f"[{letter}]").replace(r"\p{N}", f"[{number}]").replace(r"\s", f"[{blank}]")
+    split, split_any, beyond = re.compile(spelt).findall, regex.compile(PATTERN).findall, re.compile("[^\0-\uffff]").search
+    return lambda text: split(text) if text.isascii() or not beyond(text) else split_any(text)
+
+
 def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     """The tokens of one piece. The pair of lowest rank merges first, the leftmost of equal ones."""
     if piece in ranks:
         return [ranks[piece]]
+    return _merge_short(piece, ranks) if len(piece) <= SHORT else _merge_long(piece, ranks)
+
+
+def _merge_short(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """Looks through all pairs for each merge."""
+    none, rank = 1 << 32, ranks.get  # tokens are 32-bit numbers
+    ends = list(range(len(piece) + 1))
+    pairs = [rank(piece[i : i + 2], none) for i in range(len(piece) - 1)]
+    while pairs and (best := min(pairs)) < none:
+        i = pairs.index(best)
+        del ends[i + 1], pairs[i]
+        if i < len(pairs):
+            pairs[i] = rank(piece[ends[i] : ends[i + 2]], none)
+        if i:
+            pairs[i - 1] = rank(piece[ends[i - 1] : ends[i + 1]], none)
+    return [ranks[piece[a:b]] for a, b in pairwise(ends)]
+
+
+def _merge_long(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """Keeps the pairs in a heap."""
     n = len(piece)
     after = list(range(1, n + 1))  # where the part that starts here ends; 0: no part starts here
     before = list(range(-1, n))
@@ -61,14 +104,15 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_column: str = "doc_id",
     kind = docs.schema[id_column].dataType.simpleString()
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split, known = regex.compile(PATTERN).findall, {}
+        split, known = splitter(), {}
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part, out = batch.slice(at, 500), []
                 for text in part.column(1):
                     pieces = split(text.as_py())
                     for piece in set(pieces).difference(known):
-                        known[piece] = np.array(merge(piece.encode(), ranks), "<u4").tobytes()
+                        tokens = merge(piece.encode(), ranks)
+                        known[piece] = pack(f"<{len(tokens)}I", *tokens)
                     out.append(b"".join(map(known.__getitem__, pieces)))
                     if len(known) > KNOWN_PIECES:
                         known.clear()
